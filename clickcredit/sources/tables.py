@@ -64,6 +64,7 @@ def write_partitioned(
     ts: str = "conversion_at",
     cluster: str = "conversion_id",
     replace_all: bool = False,
+    append: bool = False,
 ) -> None:
     """Lay rows out as one folder per UTC day of ``ts``, sorted by ``cluster`` inside.
 
@@ -71,13 +72,14 @@ def write_partitioned(
     several tasks and files while every file holds one day's rows in ``cluster``
     order; Parquet min/max statistics then prune reads by ``cluster``.
     Only the days present in ``df`` are replaced, unless ``replace_all`` is set,
-    in which case the whole table is replaced.
+    in which case the whole table is replaced, or ``append`` is set, in which
+    case the rows are added to their days.
     """
     (
         _with_day(df, ts)
         .repartitionByRange(DAY_COLUMN, cluster)
         .sortWithinPartitions(DAY_COLUMN, cluster)
-        .write.mode("overwrite")
+        .write.mode("append" if append else "overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
@@ -117,12 +119,14 @@ def upsert_by_key(
     stored = read_partitioned(spark, path)
     touched_days = _with_day(batch, ts).select(DAY_COLUMN).distinct()
     # Only the touched days are read back; the semi join prunes the scan by partition at runtime.
-    kept = (
-        stored.join(touched_days, stored[DAY_COLUMN].eqNullSafe(touched_days[DAY_COLUMN]), "left_semi")
-        .select(*cols)
-        .join(batch.select(key), on=key, how="left_anti")
-    )
+    touched = stored.join(touched_days, stored[DAY_COLUMN].eqNullSafe(touched_days[DAY_COLUMN]), "left_semi")
+    collides = touched.join(batch.select(key), on=key, how="left_semi").limit(1).count() > 0
+    if not collides:
+        # Nothing to replace: the batch rows are added to their days.
+        write_partitioned(batch, path, ts=ts, cluster=key, append=True)
+        return
+    kept = touched.select(*cols).join(batch.select(key), on=key, how="left_anti")
     merged = kept.unionByName(batch)
-    write_partitioned(merged, staging_path, ts=ts, cluster=key)
+    write_partitioned(merged, staging_path, ts=ts, cluster=key, replace_all=True)
     staged = read_partitioned(spark, staging_path).select(*cols)
     write_partitioned(staged, path, ts=ts, cluster=key)
