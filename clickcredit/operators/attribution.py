@@ -139,89 +139,97 @@ def conversion_paths(eligible_pairs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ pair-free plan
 
+_X = "struct<t:bigint,channel:string>"
+
+
+def _stream_rows(staged: DataFrame, lookbacks: list[int], convert: Column | None) -> DataFrame:
+    """One pass over staged events: a touch row for each event with a source, and two
+    query rows per conversion and lookback (the start of its window, and its own time).
+
+    Rows without a user or time never pair; their conversions get query rows with no
+    position, so they are reported but never credited.
+    """
+    t_us = C.micros("event_at")
+    timed = F.col(USER).isNotNull() & F.col("event_at").isNotNull()
+    is_conversion = (F.col("event_name") == F.lit(C.PURCHASE)) & F.col("purchase_value").isNotNull()
+    if convert is not None:
+        is_conversion = is_conversion & F.coalesce(convert, F.lit(False))
+    x = F.struct(t_us.alias("t"), C.channel("source", "medium").alias("channel"))
+    conv = [
+        F.col("event_id").alias("conversion_id"),
+        F.col("event_at").alias("conversion_at"),
+        F.col("purchase_value").alias("purchase_value"),
+    ]
+    none = [
+        F.lit(None).cast("string").alias("conversion_id"),
+        F.lit(None).cast("timestamp").alias("conversion_at"),
+        F.lit(None).cast("double").alias("purchase_value"),
+    ]
+
+    def entry(kind: int, pos: Column, x_value: Column, cols, lookback) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            pos.cast("long").alias("pos"),
+            x_value.cast(_X).alias("x"),
+            *cols,
+            F.lit(lookback).cast("int").alias("lookback_days"),
+        )
+
+    entries = [F.when(timed & F.col("source").isNotNull(), entry(0, t_us, x, none, None))]
+    for days in lookbacks:
+        start = t_us - F.lit(lookback_us(days)) + F.lit(1)
+        entries.append(F.when(is_conversion, entry(1, F.when(timed, start), F.lit(None), conv, days)))
+        entries.append(F.when(is_conversion, entry(2, F.when(timed, t_us), F.lit(None), conv, days)))
+    return (
+        staged.select(USER, F.explode(F.array(*entries)).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(USER, "r.*")
+    )
+
 
 def attribution_detail(
-    touches: DataFrame,
-    conversions: DataFrame,
+    staged: DataFrame,
     lookback_days: Sequence[int] = (DEFAULT_LOOKBACK_DAYS,),
     bucket_us: int = DEFAULT_BUCKET_US,
+    convert: Column | None = None,
 ) -> DataFrame:
-    """Per conversion with a non-NULL user and time, and per lookback:
-    the earliest eligible touch ``first``, the latest eligible touch with a
-    channel ``last`` and the latest touch at or before the conversion
-    ``latest`` (any age), each a struct (t, channel) with t in epoch
-    microseconds, or NULL.
-
-    ``touches`` has (user_pseudo_id, touchpoint_at, channel); repeats do not matter.
-    ``conversions`` has the four conversion columns.
+    """Per conversion of the staged events (and per lookback): the earliest eligible
+    touch ``first``, the latest eligible touch with a channel ``last`` and the
+    latest touch at or before the conversion ``latest`` (any age), each a struct
+    (t, channel) with t in epoch microseconds, or NULL.
+
+    Every staged purchase with an amount is a conversion; ``convert`` optionally
+    restricts which ones are reported (touches are never restricted). The staged
+    events are read once: touches and conversions become one row stream.
     """
     lookbacks = sorted(set(int(d) for d in lookback_days))
-    x_type = "struct<t:bigint,channel:string>"
-
-    touch_rows = touches.where(F.col(USER).isNotNull() & F.col("touchpoint_at").isNotNull()).select(
-        F.lit(0).alias("kind"),
-        F.col(USER),
-        C.micros("touchpoint_at").alias("pos"),
-        F.struct(C.micros("touchpoint_at").alias("t"), F.col("channel").alias("channel")).alias("x"),
-        F.lit(None).cast("string").alias("conversion_id"),
-        F.lit(None).cast("timestamp").alias("conversion_at"),
-        F.lit(None).cast("double").alias("purchase_value"),
-        F.lit(None).cast("int").alias("lookback_days"),
-    )
-    valid = conversions.where(F.col(USER).isNotNull() & F.col("conversion_at").isNotNull())
-    c_us = C.micros("conversion_at")
-    lb = F.explode(F.array(*[F.lit(d) for d in lookbacks])).alias("lookback_days")
-    queries = valid.select(*CONVERSION_COLUMNS, lb)
-    lookback_width = (F.col("lookback_days").cast("long") + F.lit(1)) * F.lit(C.DAY_US)
-    first_rows = queries.select(
-        F.lit(1).alias("kind"),
-        F.col(USER),
-        (c_us - lookback_width + F.lit(1)).alias("pos"),
-        F.lit(None).cast(x_type).alias("x"),
-        "conversion_id",
-        "conversion_at",
-        "purchase_value",
-        "lookback_days",
-    )
-    last_rows = queries.select(
-        F.lit(2).alias("kind"),
-        F.col(USER),
-        c_us.alias("pos"),
-        F.lit(None).cast(x_type).alias("x"),
-        "conversion_id",
-        "conversion_at",
-        "purchase_value",
-        "lookback_days",
-    )
     rows = (
-        touch_rows.unionByName(first_rows)
-        .unionByName(last_rows)
+        _stream_rows(staged, lookbacks, convert)
         .withColumn("_b", C.floor_div("pos", bucket_us))
         .withColumn("_xn", F.when(F.col("x.channel").isNotNull(), F.col("x")))
     )
-
     desc = Window.partitionBy(USER, "_b").orderBy(F.col("pos").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     asc = Window.partitionBy(USER, "_b").orderBy(F.col("pos").asc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # One shuffle on (user, bucket) serves both running aggregates and the per-bucket summary.
     local = (
-        rows.withColumn("_first_local", F.min("x").over(desc))
+        rows.repartition(USER, "_b")
+        .withColumn("_first_local", F.min("x").over(desc))
         .withColumn("_last_local", F.max("_xn").over(asc))
         .withColumn("_latest_local", F.max("x").over(asc))
-        .where(F.col("kind") > F.lit(0))
     )
-
     later = Window.partitionBy(USER).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(USER).orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        rows.groupBy(USER, "_b")
+        local.groupBy(USER, "_b")
         .agg(
             F.min("x").alias("_min_x"),
             F.max("_xn").alias("_max_xn"),
             F.max("x").alias("_max_x"),
-            F.max(F.col("kind")).alias("_has_query"),
+            F.max("kind").alias("_has_query"),
         )
         .select(
             F.col(USER).alias("_s_user"),
@@ -231,19 +239,21 @@ def attribution_detail(
             F.max("_max_x").over(earlier).alias("_latest_carry"),
             "_has_query",
         )
-        .where(F.col("_has_query") > F.lit(0))
+        .where((F.col("_has_query") > F.lit(0)) & F.col("_s_user").isNotNull() & F.col("_s_b").isNotNull())
     )
-    joined = local.join(
+    queries = local.where(F.col("kind") > F.lit(0))
+    joined = queries.join(
         summary,
         (F.col(USER) == F.col("_s_user")) & (F.col("_b") == F.col("_s_b")),
-        "inner",
+        "left",
     )
+    paired = F.col("pos").isNotNull()
     answers = joined.select(
         *CONVERSION_COLUMNS,
         "lookback_days",
-        F.when(F.col("kind") == 1, F.least("_first_local", "_first_carry")).alias("_first"),
-        F.when(F.col("kind") == 2, F.greatest("_last_local", "_last_carry")).alias("_last"),
-        F.when(F.col("kind") == 2, F.greatest("_latest_local", "_latest_carry")).alias("_latest"),
+        F.when(paired & (F.col("kind") == 1), F.least("_first_local", "_first_carry")).alias("_first"),
+        F.when(paired & (F.col("kind") == 2), F.greatest("_last_local", "_last_carry")).alias("_last"),
+        F.when(paired & (F.col("kind") == 2), F.greatest("_latest_local", "_latest_carry")).alias("_latest"),
     )
     combined = answers.groupBy(*CONVERSION_COLUMNS, "lookback_days").agg(
         F.max("_first").alias("_first"),
@@ -261,14 +271,8 @@ def attribution_detail(
     )
 
 
-def attribute(
-    touches: DataFrame,
-    conversions: DataFrame,
-    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
-    bucket_us: int = DEFAULT_BUCKET_US,
-) -> DataFrame:
-    """One row per conversion with an eligible touch: the six attributed columns."""
-    detail = attribution_detail(touches, conversions, [lookback_days], bucket_us)
+def credited(detail: DataFrame) -> DataFrame:
+    """The six attributed columns of the conversions that have an eligible touch."""
     return detail.where(F.col("first").isNotNull()).select(
         *CONVERSION_COLUMNS,
         F.col("first.channel").alias("first_click_channel"),
@@ -276,14 +280,23 @@ def attribute(
     )
 
 
+def attribute(
+    staged: DataFrame,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    bucket_us: int = DEFAULT_BUCKET_US,
+    convert: Column | None = None,
+) -> DataFrame:
+    """One row per conversion with an eligible touch: the six attributed columns."""
+    return credited(attribution_detail(staged, [lookback_days], bucket_us, convert))
+
+
 def attribute_many(
-    touches: DataFrame,
-    conversions: DataFrame,
+    staged: DataFrame,
     lookback_days: Sequence[int],
     bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """Attributed conversions under several lookbacks at once, with a ``lookback_days`` column."""
-    detail = attribution_detail(touches, conversions, lookback_days, bucket_us)
+    detail = attribution_detail(staged, lookback_days, bucket_us)
     return detail.where(F.col("first").isNotNull()).select(
         "lookback_days",
         *CONVERSION_COLUMNS,
@@ -293,8 +306,7 @@ def attribute_many(
 
 
 def unattributed(
-    touches: DataFrame,
-    conversions: DataFrame,
+    staged: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
@@ -303,14 +315,10 @@ def unattributed(
     ``outside_lookback``: some touch of the user precedes it, but all are too old.
     ``no_touchpoint``: none precedes it, which includes NULL users and times.
     """
-    detail = attribution_detail(touches, conversions, [lookback_days], bucket_us)
-    timed = detail.where(F.col("first").isNull()).select(
+    detail = attribution_detail(staged, [lookback_days], bucket_us)
+    return detail.where(F.col("first").isNull()).select(
         *CONVERSION_COLUMNS,
         F.when(F.col("latest").isNotNull(), F.lit("outside_lookback"))
         .otherwise(F.lit("no_touchpoint"))
         .alias("reason"),
     )
-    untimed = conversions.where(F.col(USER).isNull() | F.col("conversion_at").isNull()).select(
-        *CONVERSION_COLUMNS, F.lit("no_touchpoint").alias("reason")
-    )
-    return timed.unionByName(untimed)

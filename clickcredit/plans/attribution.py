@@ -34,7 +34,7 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def attributed(spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The attributed-conversions table of the whole log, without pairs."""
     staged = _staged(spark, data_dir)
-    return A.attribute(S.channel_touches(staged), S.conversions(staged), lookback_days)
+    return A.attribute(staged, lookback_days)
 
 
 ATTRIBUTED_SQL = with_stages(
@@ -66,7 +66,7 @@ LAST_CLICK_PER_CONVERSION_SQL = with_stages(
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions that get no credit, with the reason."""
     staged = _staged(spark, data_dir)
-    return A.unattributed(S.channel_touches(staged), S.conversions(staged), LOOKBACK_DAYS)
+    return A.unattributed(staged, LOOKBACK_DAYS)
 
 
 UNATTRIBUTED_CONVERSIONS_SQL = with_stages(
@@ -113,7 +113,7 @@ FROM attributed GROUP BY ALL"""
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """First- and last-click revenue per channel under lookbacks of 1 to 90 days."""
     staged = _staged(spark, data_dir)
-    many = A.attribute_many(S.channel_touches(staged), S.conversions(staged), SENSITIVITY_LOOKBACKS)
+    many = A.attribute_many(staged, SENSITIVITY_LOOKBACKS)
     by_model = many.select(
         "lookback_days",
         F.explode(
@@ -161,16 +161,9 @@ LOOKBACK_SENSITIVITY_SQL = _sensitivity_sql()
 
 def attribution_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: all conversions and revenue next to what attribution credits."""
-    staged = _staged(spark, data_dir)
-    convs = S.conversions(staged)
-    detail = A.attribution_detail(S.channel_touches(staged), convs, [LOOKBACK_DAYS])
-    credited = detail.where(F.col("first").isNotNull()).select(
-        "conversion_id", F.lit(True).alias("_credited")
-    )
-    # A conversion is credited at most once; the join is on its unique id.
-    flagged = convs.join(credited, on="conversion_id", how="left")
-    is_credited = F.coalesce(F.col("_credited"), F.lit(False))
-    return flagged.groupBy(C.utc_date("conversion_at").alias("day")).agg(
+    detail = A.attribution_detail(_staged(spark, data_dir), [LOOKBACK_DAYS])
+    is_credited = F.col("first").isNotNull()
+    return detail.groupBy(C.utc_date("conversion_at").alias("day")).agg(
         F.count(F.lit(1)).alias("conversions"),
         C.money_sum("purchase_value").alias("revenue"),
         F.count_if(is_credited).alias("attributed_conversions"),
@@ -202,7 +195,7 @@ FROM attributed GROUP BY ALL"""
 def approx_time_to_conversion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile hours from first eligible touch to conversion per last-click channel."""
     staged = _staged(spark, data_dir)
-    detail = A.attribution_detail(S.channel_touches(staged), S.conversions(staged), [LOOKBACK_DAYS])
+    detail = A.attribution_detail(staged, [LOOKBACK_DAYS])
     hours = (C.micros("conversion_at") - F.col("first.t")) / F.lit(float(C.HOUR_US))
     timed = detail.where(F.col("first").isNotNull()).select(
         F.col("last.channel").alias("last_click_channel"), hours.alias("hours")
@@ -255,7 +248,7 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     pairs_path = f"{out_dir}/int_sessions"
     mart_path = f"{out_dir}/mart_conversions_attributed"
     tables.replace_table(_pairs(staged), pairs_path)
-    mart = A.attribute(S.channel_touches(staged), S.conversions(staged), LOOKBACK_DAYS)
+    mart = A.attribute(staged, LOOKBACK_DAYS)
     tables.write_partitioned(mart, mart_path, replace_all=True)
     stored_pairs = spark.read.parquet(pairs_path)
     stored_mart = tables.read_attributed(spark, mart_path)

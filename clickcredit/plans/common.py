@@ -39,10 +39,6 @@ def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.conversions(staged_events(spark, data_dir))
 
 
-def channel_touches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.channel_touches(staged_events(spark, data_dir))
-
-
 # The staged-events stage in DuckDB SQL, shared by the reference queries below.
 STAGED_EVENTS_CTE = """
 staged AS (

@@ -17,7 +17,7 @@ from clickcredit.streaming import feed as feed_lines
 def _models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     staged = staging.stage_events(raw_events(spark, data_dir))
     pairs = A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
-    mart = A.attribute(S.channel_touches(staged), S.conversions(staged))
+    mart = A.attribute(staged)
     return staged.select(*schemas.STAGED_COLUMNS), pairs, mart
 
 

@@ -75,10 +75,12 @@ def write_partitioned(
     in which case the whole table is replaced, or ``append`` is set, in which
     case the rows are added to their days.
     """
+    with_day = _with_day(df, ts)
+    # A small append goes to its days directly; larger rewrites are range-partitioned
+    # so one busy day is split over several tasks.
+    spread = with_day.repartition(DAY_COLUMN) if append else with_day.repartitionByRange(DAY_COLUMN, cluster)
     (
-        _with_day(df, ts)
-        .repartitionByRange(DAY_COLUMN, cluster)
-        .sortWithinPartitions(DAY_COLUMN, cluster)
+        spread.sortWithinPartitions(DAY_COLUMN, cluster)
         .write.mode("append" if append else "overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(DAY_COLUMN)

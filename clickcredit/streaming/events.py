@@ -87,16 +87,11 @@ def _update_attribution(spark, log: DataFrame, ranges: DataFrame, paths, batch_i
         & (log["event_timestamp"] < timed["_max_ts"] + F.lit(width)),
         "inner",
     ).select(*schemas.RAW_EVENTS.fieldNames())
-    staged = staging.stage_events(window)
-    convs = S.conversions(staged)
-    in_range = convs.join(
-        timed,
-        (convs[USER] == timed["_r_user"])
-        & (C.micros("conversion_at") >= timed["_min_ts"])
-        & (C.micros("conversion_at") < timed["_max_ts"] + F.lit(width)),
-        "left_semi",
+    staged = staging.stage_events(window).join(
+        timed.select("_r_user", "_min_ts", "_max_ts"), F.col(USER) == F.col("_r_user"), "inner"
     )
-    changed = A.attribute(S.channel_touches(staged), in_range, lookback_days)
+    in_range = (C.micros("event_at") >= F.col("_min_ts")) & (C.micros("event_at") < F.col("_max_ts") + F.lit(width))
+    changed = A.attribute(staged, lookback_days, convert=in_range)
     batch_path = f"{paths['work']}/attributed/{BATCH}={batch_id}"
     changed.write.mode("overwrite").parquet(batch_path)
     rows = tables.read_attributed(spark, batch_path)

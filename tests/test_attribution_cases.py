@@ -85,7 +85,7 @@ def staged(spark):
 
 @pytest.mark.parametrize("bucket_us", [1, 7 * 60_000_000, HOUR, DAY, 400 * DAY])
 def test_pair_free_plan(staged, bucket_us):
-    got = _result(A.attribute(S.channel_touches(staged), S.conversions(staged), 30, bucket_us))
+    got = _result(A.attribute(staged, 30, bucket_us))
     assert got == EXPECTED
     assert sum(v[2] for v in got.values()) == 105.0
 
@@ -99,7 +99,7 @@ def test_pair_plan(staged):
 def test_unattributed_reasons(staged):
     got = {
         r["user_pseudo_id"]: r["reason"]
-        for r in A.unattributed(S.channel_touches(staged), S.conversions(staged)).collect()
+        for r in A.unattributed(staged).collect()
     }
     assert got == {"edge_out": "outside_lookback", "future": "no_touchpoint", "untouched": "no_touchpoint"}
 
@@ -111,15 +111,15 @@ def test_null_user_purchase_is_not_attributed(spark):
     ]
     staged = staging.stage_events(raw_frame(spark, rows))
     assert staged.where(F.col("event_name") == "purchase").first()["event_id"] is None
-    assert A.attribute(S.channel_touches(staged), S.conversions(staged)).count() == 0
+    assert A.attribute(staged).count() == 0
     pairs = A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
     assert pairs.count() == 0
-    reasons = [r["reason"] for r in A.unattributed(S.channel_touches(staged), S.conversions(staged)).collect()]
+    reasons = [r["reason"] for r in A.unattributed(staged).collect()]
     assert reasons == ["no_touchpoint"]
 
 
 def test_several_lookbacks_at_once(staged):
-    many = A.attribute_many(S.channel_touches(staged), S.conversions(staged), [1, 30, 60])
+    many = A.attribute_many(staged, [1, 30, 60])
     by_lookback = {lb: _result(many.where(F.col("lookback_days") == lb)) for lb in (1, 30, 60)}
     assert by_lookback[30] == EXPECTED
     # With 60 days the stale touch of 40 days is eligible and comes first; edge_out is in too.

@@ -58,7 +58,7 @@ SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(H
 def test_attribution_plans_match_model(spark, rows, bucket):
     want = model.attribute(model.stage(rows))
     staged = staging.stage_events(raw_frame(spark, rows))
-    free = A.attribute(S.channel_touches(staged), S.conversions(staged), 30, bucket)
+    free = A.attribute(staged, 30, bucket)
     got = {
         r["conversion_id"]: (r["user_pseudo_id"], r["c"], r["purchase_value"], r["first_click_channel"], r["last_click_channel"])
         for r in free.withColumn("c", F.unix_micros("conversion_at")).collect()
