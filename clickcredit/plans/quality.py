@@ -11,6 +11,7 @@ from clickcredit.operators import quality as Q
 from clickcredit.operators import sessions as S
 from clickcredit.operators import staging
 from clickcredit.plans.common import feed, raw_events, with_stages
+from clickcredit.plans.live import ACCEPTED_LINES_CTE
 from clickcredit.streaming import feed as feed_lines
 
 
@@ -95,3 +96,21 @@ def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = dups if out is None else out.unionByName(dups)
     return out
+
+
+def _duplicate_keys_sql() -> str:
+    feed_stages = ACCEPTED_LINES_CTE.replace("WITH j AS (", ", j AS (", 1)
+    return with_stages(
+        feed_stages
+        + """SELECT 'staged_events' AS model, event_id AS value, count(*) AS occurrences
+FROM staged WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'mart', conversion_id, count(*) FROM attributed
+WHERE conversion_id IS NOT NULL GROUP BY conversion_id HAVING count(*) > 1
+UNION ALL
+SELECT 'feed', conversion_id, count(*) FROM accepted
+WHERE conversion_id IS NOT NULL GROUP BY conversion_id HAVING count(*) > 1"""
+    )
+
+
+DUPLICATE_KEY_VALUES_SQL = _duplicate_keys_sql()
