@@ -7,6 +7,7 @@ column checks. The other jobs expose one stage or one report of that build.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,19 +242,28 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
 
     Writes ``int_sessions`` (replaced in full) and ``mart_conversions_attributed``
     (created, or replaced in full when it exists) below ``out_dir``, and returns
-    the stored tables and the check report.
+    the stored tables and the check report. The staged events are a view, not a
+    table: they are kept in executor memory (spilling to local disk) while the
+    pair table, the attributed table and the checks are built from them, and
+    released afterwards; a lost block is recomputed from the log.
     """
     raw = raw_events(spark, data_dir)
     staged = tables.publish_view(staging.stage_events(raw), STAGED_VIEW)
-    pairs_path = f"{out_dir}/int_sessions"
-    mart_path = f"{out_dir}/mart_conversions_attributed"
-    tables.replace_table(_pairs(staged), pairs_path)
-    mart = A.attribute(staged, LOOKBACK_DAYS)
-    tables.write_partitioned(mart, mart_path, replace_all=True)
-    stored_pairs = spark.read.parquet(pairs_path)
-    stored_mart = tables.read_attributed(spark, mart_path)
-    report = quality.quality_report(spark.table(STAGED_VIEW), stored_pairs, stored_mart)
-    return {"pairs": stored_pairs, "mart": stored_mart, "checks": report}
+    staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pairs_path = f"{out_dir}/int_sessions"
+        mart_path = f"{out_dir}/mart_conversions_attributed"
+        tables.replace_table(_pairs(staged), pairs_path)
+        mart = A.attribute(staged, LOOKBACK_DAYS)
+        tables.write_partitioned(mart, mart_path, replace_all=True)
+        stored_pairs = spark.read.parquet(pairs_path)
+        stored_mart = tables.read_attributed(spark, mart_path)
+        report = quality.quality_report(spark.table(STAGED_VIEW), stored_pairs, stored_mart)
+        report_path = f"{out_dir}/column_checks"
+        report.write.mode("overwrite").parquet(report_path)
+    finally:
+        staged.unpersist()
+    return {"pairs": stored_pairs, "mart": stored_mart, "checks": spark.read.parquet(report_path)}
 
 
 def attribution_full_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

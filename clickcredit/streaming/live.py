@@ -9,8 +9,9 @@
 
 Exactly-once across batches, retries and restarts:
 
-* which ids were already stored is streaming state keyed by id (a per-key
-  state store lookup, so a batch costs what it carries, not the table size);
+* which ids were already stored is streaming aggregation state keyed by id
+  (a per-key state store lookup in the JVM, so a batch costs what it
+  carries, not the table size);
 * every batch first writes its rows to a staging folder named by batch id,
   then copies them into partitions named by (day, batch id) with a dynamic
   partition overwrite, so a retried or replayed batch replaces its own output
@@ -26,17 +27,13 @@ from __future__ import annotations
 
 import logging
 import os
-import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickcredit import schemas
 from clickcredit.functions import columns as C
@@ -44,9 +41,6 @@ from clickcredit.streaming.feed import FIELDS, parse_feed_lines, rank_latest
 
 LOG = logging.getLogger(__name__)
 
-# The per-key state function runs in Python workers; ship it by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAY = "conversion_date"
 BATCH = "batch_id"
@@ -118,30 +112,38 @@ def retrying(
     return run
 
 
-def _first_unseen(key, batches: Iterator[pd.DataFrame], state):
-    """Per conversion id: emit its smallest-offset line unless the id was stored before."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[[rows["feed_offset"].idxmin()]]
-    state.update((int(first["feed_offset"].iloc[0]),))
-    yield first
-
-
 def _lines_to_store(lines: DataFrame) -> DataFrame:
-    """Rejected lines, accepted lines without an id, and first-seen accepted lines per id."""
+    """Rejected lines, accepted lines without an id, and the first line of each new id.
+
+    A streaming aggregation keyed by id keeps, per id, its smallest-offset line
+    and when that line arrived (the batch timestamp). In update mode a batch
+    emits every key it touched; a key is new in this batch exactly when its
+    winning line arrived in this batch, i.e. when the winner's arrival equals
+    the key's latest arrival. Lines without an id, and rejected lines, are keyed
+    by their own offset so each passes through once. The state lives in the
+    stream's checkpoint, so the check costs a key lookup per line instead of a
+    scan of the stored table, and it runs entirely in the JVM.
+    """
     parsed = parse_feed_lines(lines).select(*[f.name for f in LINE.fields])
-    keyed = parsed.where(F.col("accepted") & F.col("conversion_id").isNotNull())
-    firsts = keyed.groupBy("conversion_id").applyInPandasWithState(
-        _first_unseen,
-        outputStructType=LINE,
-        stateStructType="first_offset long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    by_id = F.col("accepted") & F.col("conversion_id").isNotNull()
+    seen_at = F.current_timestamp()
+    keyed = parsed.select(
+        F.when(by_id, F.lit(0)).otherwise(F.lit(1)).alias("_key_kind"),
+        F.when(by_id, F.col("conversion_id")).otherwise(F.col("feed_offset").cast("string")).alias("_key"),
+        F.struct(*[F.col(c) for c in [f.name for f in LINE.fields]], seen_at.alias("_seen_at")).alias("_line"),
+        seen_at.alias("_seen_at"),
+    )
+    winners = keyed.groupBy("_key_kind", "_key").agg(
+        F.min("_line").alias("_first"), F.max("_seen_at").alias("_latest")
+    )
+    return winners.select("_first", "_latest")
+
+
+def _new_in_batch(rows: DataFrame) -> DataFrame:
+    """The lines that won their key in this batch, in the line layout."""
+    return rows.where(F.col("_first._seen_at") == F.col("_latest")).select(
+        *[F.col(f"_first.{f.name}").alias(f.name) for f in LINE.fields]
     )
-    others = parsed.where(~F.col("accepted") | F.col("conversion_id").isNull())
-    return firsts.unionByName(others)
 
 
 def store_batch(spark: SparkSession, live_path: str, quarantine_path: str, staging_path: str):
@@ -149,7 +151,7 @@ def store_batch(spark: SparkSession, live_path: str, quarantine_path: str, stagi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = f"{staging_path}/{BATCH}={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
+        _new_in_batch(batch).write.mode("overwrite").parquet(staged)
         rows = spark.read.schema(LINE).parquet(staged).withColumn(BATCH, F.lit(batch_id).cast("long"))
         accepted = rows.where(F.col("accepted")).select(*[f.name for f in LIVE_ROW.fields], BATCH)
         (
@@ -192,7 +194,8 @@ def ingest_conversions(
     body = writer or store_batch(spark, live_path, quarantine_path, f"{checkpoint}/_batches")
     return (
         _lines_to_store(lines)
-        .writeStream.foreachBatch(retrying(body, deadline_s))
+        .writeStream.outputMode("update")
+        .foreachBatch(retrying(body, deadline_s))
         .option("checkpointLocation", f"{checkpoint}/state")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
