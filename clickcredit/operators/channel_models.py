@@ -21,13 +21,15 @@ function v(S) = revenue of the conversions whose channel set is contained in
 S, the Shapley value of a channel splits each conversion's revenue equally
 among the channels of its set (the closed form of Zhao et al., 2018, "Shapley
 Value Methods for Attribution Modeling in Online Advertising"). That makes
-the exact value linear in the path length, with no enumeration of subsets.
+the exact value linear in the size of the set, with no enumeration of
+subsets, and the sets themselves are found without pairing touches with
+conversions.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,15 +153,44 @@ def markov_credit(transitions: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-def shapley_credit(eligible_pairs: DataFrame) -> DataFrame:
-    """Per conversion and channel on its eligible path: Shapley share and revenue credit."""
-    channel_sets = eligible_pairs.select("conversion_id", "purchase_value", "channel").distinct()
-    sized = channel_sets.groupBy("conversion_id").agg(F.count(F.lit(1)).alias("_k"))
-    joined = channel_sets.join(sized, on="conversion_id")
-    share = F.lit(1.0) / F.col("_k")
-    return joined.select(
+def shapley_credit(channel_sets: DataFrame) -> DataFrame:
+    """Per conversion and channel on its eligible path: Shapley share and revenue credit.
+
+    ``channel_sets`` has (conversion_id, purchase_value, channel) for each channel
+    on the conversion's eligible path; repeats do not matter.
+    """
+    distinct = channel_sets.select("conversion_id", "purchase_value", "channel").distinct()
+    per_conversion = Window.partitionBy("conversion_id")
+    share = F.lit(1.0) / F.count(F.lit(1)).over(per_conversion)
+    return distinct.select(
         "conversion_id",
         "channel",
         share.alias("shapley_value"),
         (F.col("purchase_value") * share).alias("revenue_credit"),
     )
+
+
+def eligible_channel_sets(
+    touches: DataFrame, conversions: DataFrame, lookback_days: int = 30, bucket_us: int = C.HOUR_US
+) -> DataFrame:
+    """(conversion_id, purchase_value, channel) for every channel with an eligible touch.
+
+    Without pairing touches to conversions: each conversion is asked once per
+    channel its user ever used (a number bounded by the channel vocabulary),
+    and the latest touch of that channel at or before the conversion is found
+    with a bucketed running maximum keyed by (user, channel). The channel is on
+    the path when that touch lies inside the lookback.
+    """
+    width = (lookback_days + 1) * C.DAY_US
+    timed = touches.where(F.col(USER).isNotNull() & F.col("touchpoint_at").isNotNull())
+    key = F.struct(F.col(USER).alias("u"), F.col("channel").alias("c"))
+    targets = timed.select(key.alias("_key"), C.micros("touchpoint_at").alias("t"))
+    used = timed.select(USER, "channel").distinct()
+    convs = conversions.where(F.col(USER).isNotNull() & F.col("conversion_at").isNotNull())
+    queries = convs.join(used, on=USER).select(
+        key.alias("_key"), C.micros("conversion_at").alias("t"), "conversion_id", "purchase_value", "channel"
+    )
+    found = sequences.last_at_or_before(targets, queries, "_key", bucket_us)
+    return found.where(F.col("last_t") > F.col("t") - F.lit(width)).select(
+        "conversion_id", "purchase_value", "channel"
+    )

@@ -81,3 +81,38 @@ def next_at_or_after(
     return joined.withColumn("next_t", F.least("_local", "_carry")).drop(
         "_target", "_b", "_tt", "_local", "_s_key", "_s_b", "_carry"
     )
+
+
+def last_at_or_before(
+    targets: DataFrame,
+    queries: DataFrame,
+    key: str,
+    bucket_us: int = DEFAULT_BUCKET_US,
+) -> DataFrame:
+    """For each query row, the largest target time at or before its time, per ``key``.
+
+    The mirror of ``next_at_or_after``: a running maximum in ascending time order
+    inside each (key, bucket), plus the maximum of all earlier buckets.
+    """
+    tagged = targets.select(key, "t", F.lit(True).alias("_target")).unionByName(
+        queries.withColumn("_target", F.lit(False)), allowMissingColumns=True
+    )
+    rows = tagged.withColumn("_b", C.floor_div("t", bucket_us)).withColumn(
+        "_tt", F.when(F.col("_target"), F.col("t"))
+    )
+    asc = Window.partitionBy(key, "_b").orderBy(F.col("t").asc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = rows.withColumn("_local", F.max("_tt").over(asc))
+    earlier = Window.partitionBy("_s_key").orderBy(F.col("_s_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        rows.groupBy(F.col(key).alias("_s_key"), F.col("_b").alias("_s_b"))
+        .agg(F.max("_tt").alias("_max_t"))
+        .select("_s_key", "_s_b", F.max("_max_t").over(earlier).alias("_carry"))
+    )
+    joined = local.where(~F.col("_target")).join(
+        summary, F.col(key).eqNullSafe(F.col("_s_key")) & (F.col("_b") == F.col("_s_b")), "inner"
+    )
+    return joined.withColumn("last_t", F.greatest("_local", "_carry")).drop(
+        "_target", "_b", "_tt", "_local", "_s_key", "_s_b", "_carry"
+    )

@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcredit.operators import attribution as A
 from clickcredit.operators import channel_models as M
 from clickcredit.operators import propensity as P
 from clickcredit.operators import sessions as S
@@ -31,8 +30,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley share of each conversion's revenue for each channel on its eligible path."""
     staged = staged_events(spark, data_dir)
-    pairs = A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
-    return M.shapley_credit(A.within_lookback(pairs))
+    return M.shapley_credit(M.eligible_channel_sets(S.channel_touches(staged), S.conversions(staged)))
 
 
 def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

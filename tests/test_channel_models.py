@@ -187,3 +187,18 @@ def test_propensity_learns_a_planted_signal(spark):
     scores, auc = P.fit_and_score(filled)
     assert auc > 0.75
     assert scores.count() == 400
+
+
+def test_eligible_channel_sets_equal_pairs(spark):
+    from clickcredit.operators import attribution as A
+    from clickcredit.operators import sessions as S
+    from clickcredit.operators import staging
+    from clickcredit.plans.common import raw_events
+    import compare
+
+    staged = staging.stage_events(raw_events(spark, compare.data_dir("odd")))
+    pairs = A.within_lookback(A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged)))
+    want = compare.spark_rows(pairs.select("conversion_id", "purchase_value", "channel").distinct())
+    for bucket in (60_000_000, 86_400_000_000):
+        got = compare.spark_rows(M.eligible_channel_sets(S.channel_touches(staged), S.conversions(staged), 30, bucket))
+        assert got == want
