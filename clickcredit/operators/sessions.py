@@ -27,14 +27,6 @@ DEFAULT_GAP_MINUTES = 30
 DEFAULT_BUCKET_US = C.HOUR_US
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def sessionize_detail(
     staged: DataFrame,
     gap_minutes: int = DEFAULT_GAP_MINUTES,
@@ -47,7 +39,11 @@ def sessionize_detail(
     starts a session, so with k such rows they all get number k and the first
     timed event gets k + 1.
     """
-    ev = staged.withColumn("_b", C.floor_div(C.micros("event_at"), bucket_us))
+    # Staged events laid out by (user, bucket) already carry their bucket (see
+    # staging.stage_events_by_bucket); reusing it avoids a second shuffle.
+    if "_b" not in staged.columns:
+        staged = staged.withColumn("_b", C.floor_div(C.micros("event_at"), bucket_us))
+    ev = staged
     in_bucket = Window.partitionBy(USER, "_b").orderBy(
         F.col("event_at").asc_nulls_first(), F.col("event_name").asc_nulls_first()
     )

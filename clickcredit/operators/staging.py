@@ -72,9 +72,8 @@ def pivot_params(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
-    """The flat staged event table with time, UTC day, traffic, amount, flag and id."""
-    return pivot_params(raw).select(
+def _staged_columns(merged: DataFrame, *extra: str) -> DataFrame:
+    return merged.select(
         "user_pseudo_id",
         C.event_time("event_timestamp").alias("event_at"),
         C.utc_date_of_micros("event_timestamp").alias("event_date"),
@@ -86,4 +85,30 @@ def stage_events(raw: DataFrame) -> DataFrame:
         "currency",
         C.is_conversion("event_name").alias("is_conversion"),
         C.event_id("user_pseudo_id", "event_timestamp", "event_name").alias("event_id"),
+        *extra,
+    )
+
+
+def stage_events(raw: DataFrame) -> DataFrame:
+    """The flat staged event table with time, UTC day, traffic, amount, flag and id."""
+    return _staged_columns(pivot_params(raw))
+
+
+BUCKET = "_b"
+
+
+def stage_events_by_bucket(raw: DataFrame, bucket_us: int) -> DataFrame:
+    """Staged events laid out by (user, time bucket), with the bucket as column ``_b``.
+
+    For jobs that go on to order each user's events (sessions): the raw rows are
+    shuffled once by (user, bucket) and merged there, so the merge and the
+    per-bucket ordering share one shuffle instead of two. Exact repeats are no
+    longer combined before that shuffle, which costs little since they are rare.
+    """
+    slots = param_slot_values(raw).withColumn(BUCKET, C.floor_div("event_timestamp", bucket_us))
+    merged = (
+        slots.repartition("user_pseudo_id", BUCKET)
+        .groupBy("user_pseudo_id", BUCKET, "event_timestamp", "event_name")
+        .agg(*[F.max(c).alias(c) for c in PROMOTED])
     )
+    return _staged_columns(merged, BUCKET)

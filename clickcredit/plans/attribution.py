@@ -82,7 +82,7 @@ WHERE c.conversion_id IS NULL
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed conversion's ordered path of eligible touch channels."""
-    staged = _staged(spark, data_dir)
+    staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
     pairs = A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
     return A.conversion_paths(A.within_lookback(pairs, LOOKBACK_DAYS))
 
@@ -227,7 +227,8 @@ def rebuild_pairs_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the pair table in full (overwriting any earlier build) and read it back."""
     out_dir = out_dir or new_run_dir(spark, "pairs")
     path = f"{out_dir}/int_sessions"
-    tables.replace_table(_pairs(_staged(spark, data_dir)), path)
+    staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
+    tables.replace_table(_pairs(staged), path)
     return spark.read.parquet(path)
 
 

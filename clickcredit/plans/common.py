@@ -27,6 +27,11 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_events(raw_events(spark, data_dir))
 
 
+def staged_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events laid out for sessionizing: merge and ordering share one shuffle."""
+    return staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
+
+
 def stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_attributed(spark, table_path(data_dir, STORED_MART_TABLE))
 

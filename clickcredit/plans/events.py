@@ -14,7 +14,7 @@ from clickcredit.functions import columns as C
 from clickcredit.operators import attribution as A
 from clickcredit.operators import sessions as S
 from clickcredit.operators import staging
-from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_events, with_stages
+from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_by_bucket, staged_events, with_stages
 from clickcredit.sources import tables
 
 
@@ -88,7 +88,7 @@ STAGE_EVENTS_SQL = with_stages(
 
 def previous_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged event with the time of the same user's previous staged event."""
-    return S.with_previous_event(staged_events(spark, data_dir))
+    return S.with_previous_event(staged_by_bucket(spark, data_dir))
 
 
 PREVIOUS_EVENT_TIME_SQL = with_stages(
@@ -98,7 +98,7 @@ PREVIOUS_EVENT_TIME_SQL = with_stages(
 
 def session_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole minutes since the previous event and the session-start flag."""
-    return S.session_start_flags(staged_events(spark, data_dir))
+    return S.session_start_flags(staged_by_bucket(spark, data_dir))
 
 
 SESSION_START_FLAGS_SQL = with_stages(
@@ -108,7 +108,7 @@ SESSION_START_FLAGS_SQL = with_stages(
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user session numbers, splitting at gaps of 31 or more whole minutes."""
-    return S.sessionize(staged_events(spark, data_dir))
+    return S.sessionize(staged_by_bucket(spark, data_dir))
 
 
 SESSIONIZE_SQL = with_stages(
@@ -117,7 +117,7 @@ SESSIONIZE_SQL = with_stages(
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sessionize_detail(staged_events(spark, data_dir))
+    return S.sessionize_detail(staged_by_bucket(spark, data_dir))
 
 
 def distinct_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ CONVERSIONS_SQL = with_stages(
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staged_events(spark, data_dir)
+    staged = staged_by_bucket(spark, data_dir)
     return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
 
 

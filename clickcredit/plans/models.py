@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcredit.operators import channel_models as M
 from clickcredit.operators import propensity as P
 from clickcredit.operators import sessions as S
-from clickcredit.plans.common import staged_events
+from clickcredit.plans.common import staged_by_bucket, staged_events
 
 LOG = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session scored with the probability that its user converts within 30 days."""
-    staged = staged_events(spark, data_dir)
+    staged = staged_by_bucket(spark, data_dir)
     features = P.session_features(S.sessionize_detail(staged))
     labelled = P.label_sessions(features, S.conversions(staged))
     scores, auc = P.fit_and_score(labelled)
