@@ -214,7 +214,7 @@ def attribution_detail(
     asc = Window.partitionBy(USER, "_b").orderBy(F.col("pos").asc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    # One shuffle on (user, bucket) serves both running aggregates and the per-bucket summary.
+    # One shuffle on (user, bucket) serves both running aggregates.
     local = (
         rows.repartition(USER, "_b")
         .withColumn("_first_local", F.min("x").over(desc))
@@ -223,8 +223,10 @@ def attribution_detail(
     )
     later = Window.partitionBy(USER).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(USER).orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    # The per-bucket summary aggregates the row stream map-side, so its shuffle
+    # carries one small row per (user, bucket) and input partition.
     summary = (
-        local.groupBy(USER, "_b")
+        rows.groupBy(USER, "_b")
         .agg(
             F.min("x").alias("_min_x"),
             F.max("_xn").alias("_max_xn"),

@@ -13,8 +13,8 @@ semantics unnest the list with an inner lateral join, which drops them.
 Scale notes: the promoted columns are read from each row's own list with
 higher-order array functions instead of exploding the list, so the rows that
 reach the shuffle are one per raw event, not one per parameter, and the
-merge is a partial (map-side) aggregation on the event key. The key includes
-the microsecond time, so even a browser id that holds a third of all rows is
+merge happens after one shuffle on the event key. The key includes the
+microsecond time, so even a browser id that holds a third of all rows is
 spread over all reducers.
 """
 
@@ -64,9 +64,15 @@ def param_slot_values(raw: DataFrame) -> DataFrame:
 
 
 def pivot_params(raw: DataFrame) -> DataFrame:
-    """Merge raw rows into one event per (user, microsecond, name), pivoting five parameters."""
+    """Merge raw rows into one event per (user, microsecond, name), pivoting five parameters.
+
+    Rows are shuffled by the event key first and merged after the shuffle:
+    repeated rows are a few percent of the log, so a map-side partial merge
+    would sort every row to save little shuffle volume.
+    """
     return (
         param_slot_values(raw)
+        .repartition(*EVENT_KEY)
         .groupBy(*EVENT_KEY)
         .agg(*[F.max(c).alias(c) for c in PROMOTED])
     )
