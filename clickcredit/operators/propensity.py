@@ -16,7 +16,7 @@ then scored, and the holdout area under the ROC curve measures the model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -102,7 +102,10 @@ def fit_and_score(labelled: DataFrame, max_iter: int = 50) -> tuple[DataFrame, f
             LogisticRegression(featuresCol="features", labelCol="converted", maxIter=max_iter, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where(F.col("split") == F.lit("train")))
+    fitted = pipeline.fit(data.where(F.col("split") == F.lit("train")))
+    # Score with a copy of the regression that does not carry its training summary,
+    # which holds the session and need not travel with the scoring tasks.
+    model = PipelineModel(stages=fitted.stages[:-1] + [fitted.stages[-1].copy()])
     scored = model.transform(data)
     auc = BinaryClassificationEvaluator(labelCol="converted", rawPredictionCol="rawPrediction").evaluate(
         scored.where(F.col("split") == F.lit("holdout"))
