@@ -249,8 +249,11 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     released afterwards; a lost block is recomputed from the log.
     """
     raw = raw_events(spark, data_dir)
-    staged = tables.publish_view(staging.stage_events(raw), STAGED_VIEW)
+    # Laid out by (user, time bucket), the staged events serve sessions (for the
+    # pair table) without another shuffle; the view shows the staged columns only.
+    staged = staging.stage_events_by_bucket(raw, S.DEFAULT_BUCKET_US)
     staged.persist(StorageLevel.MEMORY_AND_DISK)
+    tables.publish_view(staged.drop(staging.BUCKET), STAGED_VIEW)
     try:
         pairs_path = f"{out_dir}/int_sessions"
         mart_path = f"{out_dir}/mart_conversions_attributed"
