@@ -7,8 +7,8 @@ Events are then merged per (user, microsecond, name): every promoted column
 takes its own maximum over all parameters of all merged rows, so a resent
 batch or a split event collapses into one staged row.
 
-Events without parameters never reach the staged table: the reference
-semantics unnest the list with an inner lateral join, which drops them.
+Events without parameters never reach the staged table: staging unnests the
+list with an inner lateral join, which drops them.
 
 Scale notes: the promoted columns are read from each row's own list with
 higher-order array functions instead of exploding the list, so the rows that

@@ -1,8 +1,9 @@
 """Keeping sessions and attributed conversions current while event shards stream in.
 
-Each micro-batch of raw event rows is appended to an event log (one folder
-per batch id, overwritten on replay, so a replayed batch never appends
-twice). Then only what the batch can change is recomputed:
+Each micro-batch of raw event rows is appended to an event log partitioned
+by UTC event day and batch id (a replay overwrites its own partitions, so a
+batch is never appended twice). Then only what the batch can change is
+recomputed, reading only the log days it can depend on:
 
 * Attribution. A row at time ``t`` can change conversions of its user from
   ``t`` to ``t + L`` (its own purchase, or conversions it is now a touch for),
@@ -41,7 +42,10 @@ from clickcredit.streaming.live import RETRY_DEADLINE_S, retrying, stream_source
 
 USER = "user_pseudo_id"
 BATCH = "batch_id"
-LOG = T.StructType(list(schemas.RAW_EVENTS.fields) + [T.StructField(BATCH, T.LongType())])
+DAY = "event_day"
+LOG = T.StructType(
+    list(schemas.RAW_EVENTS.fields) + [T.StructField(DAY, T.DateType()), T.StructField(BATCH, T.LongType())]
+)
 SESSION_COLUMNS = ["user_pseudo_id", "event_at", "event_name", "event_id", "session_number"]
 SESSIONS = T.StructType(
     [
@@ -191,11 +195,21 @@ def update_models(
     paths = _paths(out_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schemas.RAW_EVENTS.fieldNames()).write.mode("overwrite").parquet(
-            f"{paths['log']}/{BATCH}={batch_id}"
+        # The log is partitioned by UTC event day, then batch: a replayed batch
+        # overwrites only its own partitions, and the recounts below read only
+        # the days they can need.
+        (
+            batch.select(*schemas.RAW_EVENTS.fieldNames())
+            .withColumn(DAY, C.utc_date_of_micros("event_timestamp"))
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .repartition(DAY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY, BATCH)
+            .parquet(paths["log"])
         )
         log = spark.read.schema(LOG).parquet(paths["log"]).where(F.col(BATCH) <= F.lit(batch_id))
-        arrived = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{paths['log']}/{BATCH}={batch_id}")
+        arrived = log.where(F.col(BATCH) == F.lit(batch_id))
         ranges_path = f"{paths['ranges']}/{BATCH}={batch_id}"
         arrived.groupBy(F.col(USER).alias("_r_user")).agg(
             F.min("event_timestamp").alias("_min_ts"),
@@ -203,8 +217,18 @@ def update_models(
             F.count_if(F.col("event_timestamp").isNull()).alias("_untimed"),
         ).write.mode("overwrite").parquet(ranges_path)
         ranges = spark.read.schema(RANGES).parquet(ranges_path)
-        _update_attribution(spark, log, ranges, paths, batch_id, lookback_days)
-        _update_sessions(spark, log, ranges, paths, batch_id, gap_minutes)
+        # Two numbers bound the days to read: the earliest new time, and whether
+        # any new row has no time (its user is then renumbered from the start).
+        bounds = ranges.agg(F.min("_min_ts").alias("earliest"), F.max("_untimed").alias("untimed")).first()
+        earliest = bounds["earliest"]
+        width = A.lookback_us(lookback_days)
+        if earliest is not None:
+            attribution_log = log.where(F.col(DAY) >= C.utc_date_of_micros(F.lit(earliest - width)))
+            _update_attribution(spark, attribution_log, ranges, paths, batch_id, lookback_days)
+        session_log = log
+        if earliest is not None and not bounds["untimed"]:
+            session_log = log.where(F.col(DAY) >= C.utc_date_of_micros(F.lit(earliest)))
+        _update_sessions(spark, session_log, ranges, paths, batch_id, gap_minutes)
 
     return run
 
