@@ -73,6 +73,7 @@ def _paths(out_dir: str) -> dict[str, str]:
         "ranges": f"{out_dir}/_ranges",
         "mart": f"{out_dir}/mart_conversions_attributed",
         "sessions": f"{out_dir}/sessions",
+        "days": f"{out_dir}/_session_days",
         "work": f"{out_dir}/_work",
     }
 
@@ -114,13 +115,7 @@ def _update_sessions(spark, log: DataFrame, ranges: DataFrame, paths, batch_id:
     staged = staging.stage_events(recount_raw).withColumn("_anchor", F.lit(False))
 
     if tables.table_exists(spark, paths["sessions"]):
-        stored = read_sessions(spark, paths["sessions"])
-        before = stored.join(starts, user_match, "inner").where(
-            F.col("_from").isNotNull() & (F.col("event_at").isNull() | (C.micros("event_at") < F.col("_from")))
-        )
-        anchors = before.groupBy(USER).agg(
-            F.max("session_number").alias("_base"), F.max("event_at").alias("_anchor_at")
-        )
+        anchors = _anchors(spark, starts, paths)
     else:
         anchors = spark.createDataFrame([], f"{USER} string, _base long, _anchor_at timestamp")
 
@@ -150,14 +145,73 @@ def _update_sessions(spark, log: DataFrame, ranges: DataFrame, paths, batch_id:
     _replace_sessions(spark, fresh, starts, paths)
 
 
+def _anchors(spark, starts: DataFrame, paths) -> DataFrame:
+    """Per renumbered user: the last stored session number and event time before its recount.
+
+    Whole days before the recount's first day come from the per-(user, day)
+    summary; only the first day itself is read from the session table, so a
+    batch never scans the users' full history.
+    """
+    user_match = F.col(USER).eqNullSafe(F.col("_r_user"))
+    timed = starts.where(F.col("_from").isNotNull()).withColumn("_from_day", C.utc_date_of_micros("_from"))
+    days = read_session_days(spark, paths["days"])
+    earlier_days = days.join(timed, user_match, "inner").where(
+        F.col("event_date").isNull() | (F.col("event_date") < F.col("_from_day"))
+    )
+    bounds = timed.agg(F.min("_from_day").alias("lo"), F.max("_from_day").alias("hi")).first()
+    stored = read_sessions(spark, paths["sessions"])
+    if bounds["lo"] is not None:
+        stored = stored.where(F.col("event_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    same_day = stored.join(timed, user_match, "inner").where(
+        (F.col("event_date") == F.col("_from_day")) & (C.micros("event_at") < F.col("_from"))
+    )
+    candidates = earlier_days.select(USER, F.col("last_number").alias("n"), F.col("last_at").alias("t")).unionByName(
+        same_day.select(USER, F.col("session_number").alias("n"), F.col("event_at").alias("t"))
+    )
+    return candidates.groupBy(USER).agg(F.max("n").alias("_base"), F.max("t").alias("_anchor_at"))
+
+
+SESSION_DAYS = T.StructType(
+    [
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("last_at", T.TimestampType()),
+        T.StructField("last_number", T.LongType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
+
+def read_session_days(spark: SparkSession, path: str) -> DataFrame:
+    if not tables.table_exists(spark, path):
+        return spark.createDataFrame([], SESSION_DAYS)
+    return spark.read.schema(SESSION_DAYS).parquet(path)
+
+
+def _refresh_session_days(spark, days: DataFrame, paths) -> None:
+    """Recompute the per-(user, day) summary for the event days just rewritten."""
+    stored = read_sessions(spark, paths["sessions"])
+    touched = stored.join(days, stored["event_date"].eqNullSafe(days["_day"]), "left_semi")
+    (
+        touched.groupBy(USER, "event_date")
+        .agg(F.max("event_at").alias("last_at"), F.max("session_number").alias("last_number"))
+        .select(*SESSION_DAYS.fieldNames())
+        .repartition("event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(paths["days"])
+    )
+
+
 def _replace_sessions(spark, fresh: DataFrame, starts: DataFrame, paths) -> None:
     """Swap the renumbered rows in, rewriting only the event days they fall on."""
     path = paths["sessions"]
+    days = fresh.select(F.col("event_date").alias("_day")).distinct()
     if not tables.table_exists(spark, path):
         _write_sessions(fresh, path, replace_all=True)
+        _refresh_session_days(spark, days, paths)
         return
     stored = read_sessions(spark, path)
-    days = fresh.select(F.col("event_date").alias("_day")).distinct()
     touched = stored.join(days, stored["event_date"].eqNullSafe(days["_day"]), "left_semi")
     marked = starts.withColumn("_hit", F.lit(True))
     recounted = F.col("_hit").isNotNull() & (
@@ -171,6 +225,7 @@ def _replace_sessions(spark, fresh: DataFrame, starts: DataFrame, paths) -> None
     merge_path = f"{paths['work']}/sessions_merge"
     _write_sessions(kept.unionByName(fresh), merge_path, replace_all=True)
     _write_sessions(read_sessions(spark, merge_path), path)
+    _refresh_session_days(spark, days, paths)
 
 
 def _write_sessions(df: DataFrame, path: str, replace_all: bool = False) -> None:

@@ -54,3 +54,56 @@ def test_stream_equals_batch_build(spark, work_dir, order):
     got_sessions = compare.spark_rows(stream.current_sessions(spark, work_dir))
     want_sessions = compare.spark_rows(events.sessionize(spark, data_dir))
     assert got_sessions == want_sessions
+
+
+def test_stream_with_late_and_untimed_rows_equals_batch(spark, work_dir):
+    # A made-up log: rows land in random shards up to three days after their time,
+    # some rows have no time or no user, and some sessions are bridged late.
+    import random
+
+    import pyarrow as pa
+
+    from clickcredit import schemas
+    from clickcredit.operators import attribution as A
+    from clickcredit.operators import sessions as S
+    from clickcredit.operators import staging
+    from rows import DAY, MIN, event, param, purchase_params, traffic
+
+    rng = random.Random(11)
+    base = 1_605_000_000_000_000
+    rows = []
+    for _ in range(220):
+        user = rng.choice(["u1", "u2", "u3", None])
+        t = None if rng.random() < 0.05 else base + rng.randrange(0, 6 * DAY, 7 * MIN)
+        name = rng.choice(["page_view", "purchase", "scroll"])
+        params = purchase_params(rng.choice([5.0, 20.0]), source=rng.choice([None, "a"]), medium="x") if name == "purchase" else traffic(rng.choice(["a", "b", None]), rng.choice(["x", None]))
+        if not params:
+            params = [param("page_title", string="t")]
+        day = 0 if t is None else (t - base) // DAY
+        shard = min(6, day + rng.choice([0, 0, 0, 1, 2, 3]))
+        rows.append(event(user, t, name, params, shard=f"2020111{shard}"))
+    src = os.path.join(work_dir, "shards")
+    os.makedirs(src)
+    stamp0 = time.time() - 1000
+    by_shard = {}
+    for r in rows:
+        by_shard.setdefault(r["event_date"], []).append(r)
+    for i, shard in enumerate(sorted(by_shard)):
+        part = by_shard[shard]
+        table = pa.Table.from_pylist(part, schema=pa.schema([
+            ("event_date", pa.string()), ("event_timestamp", pa.int64()), ("event_name", pa.string()),
+            ("event_params", pa.list_(pa.struct([("key", pa.string()), ("value", pa.struct([
+                ("string_value", pa.string()), ("int_value", pa.int64()), ("double_value", pa.float64())]))]))),
+            ("user_pseudo_id", pa.string())]))
+        path = os.path.join(src, f"events_{shard}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (stamp0 + i, stamp0 + i))
+    _run(spark, src, work_dir, per_batch=1)
+
+    raw = spark.createDataFrame(
+        [(r["event_date"], r["event_timestamp"], r["event_name"], r["event_params"], r["user_pseudo_id"]) for r in rows],
+        schemas.RAW_EVENTS,
+    )
+    staged = staging.stage_events(raw)
+    assert compare.spark_rows(stream.current_sessions(spark, work_dir)) == compare.spark_rows(S.sessionize(staged))
+    assert compare.spark_rows(stream.current_attributed(spark, work_dir)) == compare.spark_rows(A.attribute(staged))
