@@ -40,10 +40,6 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_feed(spark, table_path(data_dir, FEED_TABLE))
 
 
-def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.conversions(staged_events(spark, data_dir))
-
-
 # The staged-events stage in DuckDB SQL, shared by the reference queries below.
 STAGED_EVENTS_CTE = """
 staged AS (

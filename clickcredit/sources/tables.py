@@ -8,7 +8,6 @@ rerun of either leaves the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit import schemas
