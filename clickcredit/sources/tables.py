@@ -118,9 +118,13 @@ def upsert_by_key(
         write_partitioned(batch, path, ts=ts, cluster=key)
         return
     stored = read_partitioned(spark, path)
-    touched_days = _with_day(batch, ts).select(DAY_COLUMN).distinct()
-    # Only the touched days are read back; the semi join prunes the scan by partition at runtime.
-    touched = stored.join(touched_days, stored[DAY_COLUMN].eqNullSafe(touched_days[DAY_COLUMN]), "left_semi")
+    # The touched days are few (calendar days of the batch); as literals they prune
+    # the stored table to those partitions before anything is read.
+    days = [r[DAY_COLUMN] for r in _with_day(batch, ts).select(DAY_COLUMN).distinct().collect()]
+    in_days = stored[DAY_COLUMN].isin([d for d in days if d is not None])
+    if None in days:
+        in_days = in_days | stored[DAY_COLUMN].isNull()
+    touched = stored.where(in_days)
     collides = touched.join(batch.select(key), on=key, how="left_semi").limit(1).count() > 0
     if not collides:
         # Nothing to replace: the batch rows are added to their days.
