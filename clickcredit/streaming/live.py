@@ -26,7 +26,6 @@ replayed batch's rewritten files never count twice downstream either.
 from __future__ import annotations
 
 import logging
-import os
 import time
 from collections.abc import Callable
 
@@ -75,10 +74,12 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, **option
     reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    local = path.replace("file:", "", 1)
-    if "://" not in path and os.path.isfile(local):
-        reader = reader.option("pathGlobFilter", os.path.basename(local))
-        path = os.path.dirname(local)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        reader = reader.option("pathGlobFilter", hadoop_path.getName())
+        path = hadoop_path.getParent().toString()
     return reader.parquet(path)
 
 
