@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 MINUTE_US = 60_000_000
 HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
+# Width of the time buckets that split each user's ordered work across tasks:
+# a task holds at most this much of one user's activity, and the per-user
+# summary across buckets holds at most one row per bucket of the time span.
+BUCKET_US = 10 * MINUTE_US
 
 # The event name that marks a purchase.
 PURCHASE = "purchase"

@@ -43,7 +43,7 @@ from clickcredit.functions import columns as C
 
 USER = "user_pseudo_id"
 DEFAULT_LOOKBACK_DAYS = 30
-DEFAULT_BUCKET_US = C.HOUR_US
+DEFAULT_BUCKET_US = C.BUCKET_US
 
 CONVERSION_COLUMNS = ["conversion_id", USER, "conversion_at", "purchase_value"]
 ATTRIBUTED_COLUMNS = CONVERSION_COLUMNS + ["first_click_channel", "last_click_channel"]

@@ -48,7 +48,7 @@ def _label(channel: str) -> F.Column:
     return F.coalesce(F.col(channel), F.lit(UNLABELLED))
 
 
-def journey_transitions(touches: DataFrame, conversions: DataFrame, bucket_us: int = C.HOUR_US) -> DataFrame:
+def journey_transitions(touches: DataFrame, conversions: DataFrame, bucket_us: int = C.BUCKET_US) -> DataFrame:
     """Counts of (from_state, to_state) over all users' journeys.
 
     ``touches``: (user_pseudo_id, touchpoint_at, channel), distinct;
@@ -171,7 +171,7 @@ def shapley_credit(channel_sets: DataFrame) -> DataFrame:
 
 
 def eligible_channel_sets(
-    touches: DataFrame, conversions: DataFrame, lookback_days: int = 30, bucket_us: int = C.HOUR_US
+    touches: DataFrame, conversions: DataFrame, lookback_days: int = 30, bucket_us: int = C.BUCKET_US
 ) -> DataFrame:
     """(conversion_id, purchase_value, channel) for every channel with an eligible touch.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
 
-DEFAULT_BUCKET_US = C.HOUR_US
+DEFAULT_BUCKET_US = C.BUCKET_US
 
 
 def with_previous(

@@ -24,7 +24,7 @@ from clickcredit.functions import columns as C
 
 USER = "user_pseudo_id"
 DEFAULT_GAP_MINUTES = 30
-DEFAULT_BUCKET_US = C.HOUR_US
+DEFAULT_BUCKET_US = C.BUCKET_US
 
 
 def sessionize_detail(
