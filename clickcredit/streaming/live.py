@@ -70,8 +70,11 @@ LINE = T.StructType(
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """A file stream over ``path``; a single file is read through its folder and a name filter."""
-    reader = spark.readStream.schema(schema)
+    """A file stream over ``path``; a single file is read through its folder and a name filter.
+
+    Files are read however old they are: by default, Spark would skip those older than a week.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     for key, value in options.items():
         reader = reader.option(key, value)
     jvm = spark.sparkContext._jvm
