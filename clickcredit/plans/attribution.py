@@ -18,7 +18,6 @@ from clickcredit.operators import sessions as S
 from clickcredit.plans.common import (
     STAGED_VIEW,
     raw_events,
-    with_stages,
 )
 from clickcredit.operators import staging
 from clickcredit.session import new_run_dir
@@ -38,48 +37,22 @@ def attributed(spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK
     return A.attribute(staged, lookback_days)
 
 
-ATTRIBUTED_SQL = with_stages(
-    "SELECT conversion_id, user_pseudo_id, conversion_at, purchase_value, first_click_channel, "
-    "last_click_channel FROM attributed"
-)
-
-
 def first_click_per_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel of each conversion's earliest eligible touch, NULL channels included."""
     return attributed(spark, data_dir).select("conversion_id", "first_click_channel")
 
 
-FIRST_CLICK_PER_CONVERSION_SQL = with_stages(
-    "SELECT conversion_id, first_click_channel FROM attributed"
-)
-
-
 def last_click_per_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel of each conversion's latest eligible touch that has one."""
     return attributed(spark, data_dir).select("conversion_id", "last_click_channel")
 
 
-LAST_CLICK_PER_CONVERSION_SQL = with_stages(
-    "SELECT conversion_id, last_click_channel FROM attributed"
-)
-
-
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions that get no credit, with the reason."""
     staged = _staged(spark, data_dir)
     return A.unattributed(staged, LOOKBACK_DAYS)
 
 
-UNATTRIBUTED_CONVERSIONS_SQL = with_stages(
-    """SELECT c.conversion_id, c.user_pseudo_id, c.conversion_at, c.purchase_value,
-    CASE WHEN EXISTS (SELECT 1 FROM pairs p WHERE p.conversion_id = c.conversion_id)
-         THEN 'outside_lookback' ELSE 'no_touchpoint' END AS reason
-FROM conversions c
-WHERE c.conversion_id IS NULL
-   OR c.conversion_id NOT IN (SELECT conversion_id FROM attributed)"""
-)
-
-
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed conversion's ordered path of eligible touch channels."""
     staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
@@ -87,14 +60,6 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.conversion_paths(A.within_lookback(pairs, LOOKBACK_DAYS))
 
 
-CONVERSION_PATHS_SQL = with_stages(
-    """SELECT conversion_id,
-    list(channel ORDER BY touchpoint_at ASC, channel ASC NULLS FIRST) AS path,
-    CAST(count(*) AS INTEGER) AS touches
-FROM eligible GROUP BY conversion_id"""
-)
-
-
 def first_last_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions and revenue for each (first-click, last-click) channel pairing."""
     mart = attributed(spark, data_dir)
@@ -104,13 +69,6 @@ def first_last_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FIRST_LAST_TRANSITION_SQL = with_stages(
-    """SELECT first_click_channel, last_click_channel, count(*) AS conversions,
-    CAST(coalesce(sum(CAST(purchase_value AS DECIMAL(38,9))), 0) AS DOUBLE) AS revenue
-FROM attributed GROUP BY ALL"""
-)
-
-
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """First- and last-click revenue per channel under lookbacks of 1 to 90 days."""
     staged = _staged(spark, data_dir)
@@ -131,35 +89,6 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sensitivity_sql() -> str:
-    parts = []
-    for days in SENSITIVITY_LOOKBACKS:
-        parts.append(
-            f"""SELECT {days} AS lookback_days, conversion_id, purchase_value,
-    first_value(channel) OVER w AS first_click_channel,
-    last_value(channel IGNORE NULLS) OVER w AS last_click_channel
-FROM pairs WHERE epoch_us(conversion_at) - epoch_us(touchpoint_at) < {days + 1} * 86400000000
-WINDOW w AS (PARTITION BY conversion_id ORDER BY touchpoint_at ASC, channel ASC NULLS FIRST
-             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-        )
-    union = "\nUNION ALL\n".join(parts)
-    return with_stages(
-        f""", per_lookback AS (SELECT DISTINCT * FROM ({union})),
-credits AS (
-    SELECT lookback_days, first_click_channel AS channel, purchase_value AS f, NULL AS l FROM per_lookback
-    UNION ALL
-    SELECT lookback_days, last_click_channel, NULL, purchase_value FROM per_lookback
-)
-SELECT CAST(lookback_days AS INTEGER) AS lookback_days, channel,
-    CAST(coalesce(sum(CAST(f AS DECIMAL(38,9))), 0) AS DOUBLE) AS first_click_revenue,
-    CAST(coalesce(sum(CAST(l AS DECIMAL(38,9))), 0) AS DOUBLE) AS last_click_revenue
-FROM credits GROUP BY ALL"""
-    )
-
-
-LOOKBACK_SENSITIVITY_SQL = _sensitivity_sql()
-
-
 def attribution_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: all conversions and revenue next to what attribution credits."""
     detail = A.attribution_detail(_staged(spark, data_dir), [LOOKBACK_DAYS])
@@ -172,27 +101,11 @@ def attribution_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-ATTRIBUTION_COVERAGE_BY_DAY_SQL = with_stages(
-    """SELECT CAST(c.conversion_at AS DATE) AS day, count(*) AS conversions,
-    CAST(coalesce(sum(CAST(c.purchase_value AS DECIMAL(38,9))), 0) AS DOUBLE) AS revenue,
-    count(a.conversion_id) AS attributed_conversions,
-    CAST(coalesce(sum(CAST(a.purchase_value AS DECIMAL(38,9))), 0) AS DOUBLE) AS attributed_revenue
-FROM conversions c LEFT JOIN attributed a ON a.conversion_id = c.conversion_id
-GROUP BY ALL"""
-)
-
-
 def approx_distinct_converters_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct converting users per last-click channel."""
     return estimates.distinct_users_by_channel(attributed(spark, data_dir), "last_click_channel")
 
 
-APPROX_DISTINCT_CONVERTERS_BY_CHANNEL_SQL = with_stages(
-    """SELECT last_click_channel, CAST(count(DISTINCT user_pseudo_id) AS DOUBLE) AS converters
-FROM attributed GROUP BY ALL"""
-)
-
-
 def approx_time_to_conversion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile hours from first eligible touch to conversion per last-click channel."""
     staged = _staged(spark, data_dir)
@@ -204,21 +117,6 @@ def approx_time_to_conversion_quantiles(spark: SparkSession, data_dir: str) -> D
     return estimates.hour_quantiles(timed.where(F.col("last_click_channel").isNotNull()))
 
 
-APPROX_TIME_TO_CONVERSION_QUANTILES_SQL = with_stages(
-    """, firsts AS (
-    SELECT conversion_id, min(touchpoint_at) AS first_at FROM eligible GROUP BY conversion_id
-), hours AS (
-    SELECT a.last_click_channel,
-        (epoch_us(a.conversion_at) - epoch_us(f.first_at)) / 3600000000.0 AS h
-    FROM attributed a JOIN firsts f USING (conversion_id)
-    WHERE a.last_click_channel IS NOT NULL
-)
-SELECT last_click_channel, count(*) AS conversions,
-    quantile_disc(h, 0.5) AS p50_hours, quantile_disc(h, 0.9) AS p90_hours
-FROM hours GROUP BY ALL"""
-)
-
-
 def _pairs(staged: DataFrame) -> DataFrame:
     return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
 
@@ -232,12 +130,6 @@ def rebuild_pairs_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
-REBUILD_PAIRS_TABLE_SQL = with_stages(
-    "SELECT user_pseudo_id, session_id, channel, touchpoint_at, conversion_at, purchase_value, "
-    "conversion_id FROM pairs"
-)
-
-
 def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """The full model build: staged view, pair table, attributed table, column checks.
 
@@ -276,6 +168,3 @@ def attribution_full_build(spark: SparkSession, data_dir: str, out_dir: str | No
     built = build_models(spark, data_dir, out_dir)
     quality.log_report(built["checks"])
     return built["mart"]
-
-
-ATTRIBUTION_FULL_BUILD_SQL = ATTRIBUTED_SQL

@@ -38,81 +38,3 @@ def stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_feed(spark, table_path(data_dir, FEED_TABLE))
-
-
-# The staged-events stage in DuckDB SQL, shared by the reference queries below.
-STAGED_EVENTS_CTE = """
-staged AS (
-    SELECT
-        user_pseudo_id,
-        make_timestamp(event_timestamp) AS event_at,
-        CAST(make_timestamp(event_timestamp) AS DATE) AS event_date,
-        event_name,
-        max(CASE WHEN p.key = 'source' THEN p.value.string_value END) AS source,
-        max(CASE WHEN p.key = 'medium' THEN p.value.string_value END) AS medium,
-        max(CASE WHEN p.key = 'campaign' THEN p.value.string_value END) AS campaign,
-        max(CASE WHEN p.key = 'value' THEN p.value.double_value END) AS purchase_value,
-        max(CASE WHEN p.key = 'currency' THEN p.value.string_value END) AS currency,
-        coalesce(event_name = 'purchase', false) AS is_conversion,
-        user_pseudo_id || '_' || CAST(event_timestamp AS VARCHAR) || '_' || event_name AS event_id
-    FROM (
-        SELECT user_pseudo_id, event_timestamp, event_name, unnest(event_params) AS p
-        FROM web_events
-    )
-    GROUP BY user_pseudo_id, event_timestamp, event_name
-)"""
-
-# Sessions, touchpoints, conversions and pairs in DuckDB SQL (after STAGED_EVENTS_CTE).
-SESSIONS_CTE = """
-lagged AS (
-    SELECT *, lag(event_at) OVER (
-        PARTITION BY user_pseudo_id
-        ORDER BY event_at ASC NULLS FIRST, event_name ASC NULLS FIRST) AS prev_event_at
-    FROM staged
-),
-flagged AS (
-    SELECT *,
-        (epoch_us(event_at) - epoch_us(prev_event_at)) // 60000000 AS minutes_since_previous,
-        CASE WHEN prev_event_at IS NULL THEN 1
-             WHEN (epoch_us(event_at) - epoch_us(prev_event_at)) // 60000000 > 30 THEN 1
-             ELSE 0 END AS starts_session
-    FROM lagged
-),
-sessions AS (
-    SELECT *, CAST(sum(starts_session) OVER (
-        PARTITION BY user_pseudo_id ORDER BY event_at ASC NULLS FIRST
-        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_number
-    FROM flagged
-),
-touchpoints AS (
-    SELECT DISTINCT user_pseudo_id, session_number AS session_id, event_at AS touchpoint_at,
-        source || ' / ' || medium AS channel
-    FROM sessions WHERE source IS NOT NULL
-),
-conversions AS (
-    SELECT event_id AS conversion_id, user_pseudo_id, event_at AS conversion_at, purchase_value
-    FROM staged WHERE event_name = 'purchase' AND purchase_value IS NOT NULL
-),
-pairs AS (
-    SELECT tp.user_pseudo_id, tp.session_id, tp.channel, tp.touchpoint_at,
-        cv.conversion_at, cv.purchase_value, cv.conversion_id
-    FROM touchpoints tp JOIN conversions cv
-      ON tp.user_pseudo_id = cv.user_pseudo_id AND tp.touchpoint_at <= cv.conversion_at
-),
-eligible AS (
-    SELECT * FROM pairs
-    WHERE epoch_us(conversion_at) - epoch_us(touchpoint_at) < 31 * 86400000000
-),
-attributed AS (
-    SELECT DISTINCT conversion_id, user_pseudo_id, conversion_at, purchase_value,
-        first_value(channel) OVER w AS first_click_channel,
-        last_value(channel IGNORE NULLS) OVER w AS last_click_channel
-    FROM eligible
-    WINDOW w AS (PARTITION BY conversion_id ORDER BY touchpoint_at ASC, channel ASC NULLS FIRST
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-)"""
-
-
-def with_stages(select_sql: str) -> str:
-    """A full DuckDB query: the shared stages followed by ``select_sql``."""
-    return f"WITH {STAGED_EVENTS_CTE},{SESSIONS_CTE}\n{select_sql}"

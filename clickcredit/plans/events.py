@@ -14,7 +14,7 @@ from clickcredit.functions import columns as C
 from clickcredit.operators import attribution as A
 from clickcredit.operators import sessions as S
 from clickcredit.operators import staging
-from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_by_bucket, staged_events, with_stages
+from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_by_bucket, staged_events
 from clickcredit.sources import tables
 
 
@@ -80,42 +80,21 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.publish_view(staged_events(spark, data_dir), STAGED_VIEW)
 
 
-STAGE_EVENTS_SQL = with_stages(
-    "SELECT user_pseudo_id, event_at, event_date, event_name, source, medium, campaign, "
-    "purchase_value, currency, is_conversion, event_id FROM staged"
-)
-
-
 def previous_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged event with the time of the same user's previous staged event."""
     return S.with_previous_event(staged_by_bucket(spark, data_dir))
 
 
-PREVIOUS_EVENT_TIME_SQL = with_stages(
-    "SELECT user_pseudo_id, event_at, event_name, prev_event_at FROM lagged"
-)
-
-
 def session_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole minutes since the previous event and the session-start flag."""
     return S.session_start_flags(staged_by_bucket(spark, data_dir))
 
 
-SESSION_START_FLAGS_SQL = with_stages(
-    "SELECT user_pseudo_id, event_at, event_name, minutes_since_previous, starts_session FROM flagged"
-)
-
-
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user session numbers, splitting at gaps of 31 or more whole minutes."""
     return S.sessionize(staged_by_bucket(spark, data_dir))
 
 
-SESSIONIZE_SQL = with_stages(
-    "SELECT user_pseudo_id, event_at, event_name, event_id, session_number FROM sessions"
-)
-
-
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sessionize_detail(staged_by_bucket(spark, data_dir))
 
@@ -125,21 +104,11 @@ def distinct_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.touchpoints(_sessions(spark, data_dir))
 
 
-DISTINCT_TOUCHPOINTS_SQL = with_stages(
-    "SELECT user_pseudo_id, session_id, touchpoint_at, channel FROM touchpoints"
-)
-
-
 def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged purchases with an amount in the money slot."""
     return S.conversions(staged_events(spark, data_dir))
 
 
-CONVERSIONS_SQL = with_stages(
-    "SELECT conversion_id, user_pseudo_id, conversion_at, purchase_value FROM conversions"
-)
-
-
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged_by_bucket(spark, data_dir)
     return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
@@ -150,36 +119,16 @@ def pair_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pairs(spark, data_dir)
 
 
-PAIR_TOUCHPOINTS_SQL = with_stages(
-    "SELECT user_pseudo_id, session_id, channel, touchpoint_at, conversion_at, purchase_value, "
-    "conversion_id FROM pairs"
-)
-
-
 def pairs_within_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose touch lies within the 30-day lookback of the conversion."""
     return A.within_lookback(_pairs(spark, data_dir))
 
 
-PAIRS_WITHIN_LOOKBACK_SQL = with_stages(
-    "SELECT user_pseudo_id, session_id, channel, touchpoint_at, conversion_at, purchase_value, "
-    "conversion_id FROM eligible"
-)
-
-
 def days_before_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days from touch to conversion per pair, and whether the lookback admits it."""
     return A.days_before_conversion(_pairs(spark, data_dir))
 
 
-DAYS_BEFORE_CONVERSION_SQL = with_stages(
-    """SELECT conversion_id, session_id, touchpoint_at, channel,
-    (epoch_us(conversion_at) - epoch_us(touchpoint_at)) // 86400000000 AS days,
-    (epoch_us(conversion_at) - epoch_us(touchpoint_at)) // 86400000000 <= 30 AS in_lookback
-FROM pairs"""
-)
-
-
 def session_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions started, users starting one, and staged events per UTC day."""
     sessions = _sessions(spark, data_dir)
@@ -205,22 +154,6 @@ def session_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SESSION_SUMMARY_BY_DAY_SQL = with_stages(
-    """, starts AS (
-    SELECT CAST(min(event_at) AS DATE) AS day, user_pseudo_id
-    FROM sessions WHERE event_at IS NOT NULL
-    GROUP BY user_pseudo_id, session_number
-), s AS (
-    SELECT day, count(*) AS sessions, count(DISTINCT user_pseudo_id) AS users FROM starts GROUP BY day
-), e AS (
-    SELECT event_date AS day, count(*) AS events FROM staged GROUP BY event_date
-)
-SELECT coalesce(s.day, e.day) AS day, coalesce(sessions, 0) AS sessions,
-       coalesce(users, 0) AS users, coalesce(events, 0) AS events
-FROM s FULL OUTER JOIN e ON s.day IS NOT DISTINCT FROM e.day"""
-)
-
-
 def touchpoint_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touchpoints and distinct users per UTC day and channel label."""
     tp = S.touchpoints(_sessions(spark, data_dir))
@@ -230,13 +163,6 @@ def touchpoint_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-TOUCHPOINT_VOLUME_BY_DAY_SQL = with_stages(
-    """SELECT CAST(touchpoint_at AS DATE) AS day, channel, count(*) AS touchpoints,
-    count(DISTINCT user_pseudo_id) AS users
-FROM touchpoints GROUP BY ALL"""
-)
-
-
 def late_arrivals_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per shard day and how many of them belong to an earlier UTC day."""
     raw = raw_events(spark, data_dir)

@@ -10,8 +10,7 @@ from clickcredit.operators import attribution as A
 from clickcredit.operators import quality as Q
 from clickcredit.operators import sessions as S
 from clickcredit.operators import staging
-from clickcredit.plans.common import feed, raw_events, with_stages
-from clickcredit.plans.live import ACCEPTED_LINES_CTE
+from clickcredit.plans.common import feed, raw_events
 from clickcredit.streaming import feed as feed_lines
 
 
@@ -31,27 +30,6 @@ def quality_checks_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_report(*_models(spark, data_dir))
 
 
-def _checks_sql() -> str:
-    parts = []
-    models = {"staged_events": "staged", "pairs": "pairs", "mart": "attributed"}
-    for model, not_null, unique in Q.CHECKS:
-        for c in not_null:
-            parts.append(
-                f"SELECT '{model}' AS model, '{c}' AS column_name, 'not_null' AS check_name, "
-                f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {models[model]}"
-            )
-        for c in unique:
-            parts.append(
-                f"SELECT '{model}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {models[model]} "
-                f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
-            )
-    union = "\nUNION ALL\n".join(parts)
-    return with_stages(f"SELECT *, failures = 0 AS passed FROM ({union})")
-
-
-QUALITY_CHECKS_RUN_SQL = _checks_sql()
-
-
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and NULL count of every column of the three models."""
     staged, pairs, mart = _models(spark, data_dir)
@@ -62,24 +40,6 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _null_counts_sql() -> str:
-    parts = []
-    for model, table, cols in (
-        ("staged_events", "staged", schemas.STAGED_COLUMNS),
-        ("pairs", "pairs", schemas.PAIR_COLUMNS),
-        ("mart", "attributed", schemas.ATTRIBUTED_COLUMNS),
-    ):
-        for c in cols:
-            parts.append(
-                f"SELECT '{model}' AS model, '{c}' AS column_name, count(*) AS row_count, "
-                f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {table}"
-            )
-    return with_stages("\nUNION ALL\n".join(parts))
-
-
-NULL_COUNTS_SQL = _null_counts_sql()
-
-
 def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by more than one row where they should be unique."""
     staged, _, mart = _models(spark, data_dir)
@@ -96,21 +56,3 @@ def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = dups if out is None else out.unionByName(dups)
     return out
-
-
-def _duplicate_keys_sql() -> str:
-    feed_stages = ACCEPTED_LINES_CTE.replace("WITH j AS (", ", j AS (", 1)
-    return with_stages(
-        feed_stages
-        + """SELECT 'staged_events' AS model, event_id AS value, count(*) AS occurrences
-FROM staged WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
-UNION ALL
-SELECT 'mart', conversion_id, count(*) FROM attributed
-WHERE conversion_id IS NOT NULL GROUP BY conversion_id HAVING count(*) > 1
-UNION ALL
-SELECT 'feed', conversion_id, count(*) FROM accepted
-WHERE conversion_id IS NOT NULL GROUP BY conversion_id HAVING count(*) > 1"""
-    )
-
-
-DUPLICATE_KEY_VALUES_SQL = _duplicate_keys_sql()

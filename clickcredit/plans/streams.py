@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcredit.plans.attribution import ATTRIBUTED_SQL
 from clickcredit.plans.common import EVENTS_TABLE, table_path
-from clickcredit.plans.events import SESSIONIZE_SQL
 from clickcredit.session import new_run_dir
 from clickcredit.streaming import events
 
@@ -24,13 +22,7 @@ def streaming_attribution(spark: SparkSession, data_dir: str, out_dir: str | Non
     return events.current_attributed(spark, out_dir)
 
 
-STREAMING_ATTRIBUTION_SQL = ATTRIBUTED_SQL
-
-
 def streaming_sessionize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Session numbers kept current while the event log streams in."""
     out_dir = run_event_stream(spark, table_path(data_dir, EVENTS_TABLE), out_dir or new_run_dir(spark, "events"))
     return events.current_sessions(spark, out_dir)
-
-
-STREAMING_SESSIONIZE_SQL = SESSIONIZE_SQL

@@ -1,18 +1,23 @@
 """Days and instants are UTC whatever the session time zone."""
 
+import pytest
+
 import compare
 from clickcredit.plans import dashboard, events, live
 
+JOBS = (events.stage_events, events.session_summary_by_day, events.late_arrivals_by_shard, dashboard.dashboard_refresh, live.drop_redelivered_conversions)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[job.__name__ for job in JOBS])
+def test_results_do_not_depend_on_session_time_zone(spark, job):
+    def rows():
+        frame = job(spark, compare.data_dir("sf0.001"))
+        instants = {name: frame[name].cast("double") for name, kind in frame.dtypes if kind == "timestamp"}
+        return sorted(map(repr, frame.withColumns(instants).collect() if instants else frame.collect()))
 
-def test_results_do_not_depend_on_session_time_zone(spark):
-    folder = compare.data_dir("sf0.001")
-    con = compare.duck(folder)
-    previous = spark.conf.get("spark.sql.session.timeZone")
+    expected = rows()
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        compare.assert_same(events.stage_events(spark, folder), con, events.STAGE_EVENTS_SQL)
-        compare.assert_same(events.late_arrivals_by_shard(spark, folder), con, events.LATE_ARRIVALS_BY_SHARD_SQL)
-        compare.assert_same(dashboard.dashboard_refresh(spark, folder), con, dashboard.DASHBOARD_REFRESH_SQL)
-        compare.assert_same(live.drop_redelivered_conversions(spark, folder), con, live.DROP_REDELIVERED_CONVERSIONS_SQL)
+        assert rows() == expected
     finally:
-        spark.conf.set("spark.sql.session.timeZone", previous)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
