@@ -173,7 +173,8 @@ def fit_on(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_P
     """Fit on about ``rows_per_class`` labelled documents of either kind, none held out."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     chosen = sample_per_class(known, "toxic", "doc_id", rows_per_class)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").collect()
+    # The chosen rows are few whatever the tables hold, so the texts needn't move to them.
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
     return fit([(row["text"], row["toxic"]) for row in rows])
 
 
