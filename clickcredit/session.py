@@ -51,11 +51,13 @@ def build_session(
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """Return the shared folder for stored tables, creating one only if unset."""
+    """Return the shared folder for stored tables; a local session without one gets a private one."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="clickcredit-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
