@@ -15,9 +15,17 @@ from clickcredit.llm.tokens import read_tokenizer
 from clickcredit.session import new_run_dir
 
 
+def stored_ids(frame: DataFrame) -> DataFrame:
+    """The distinct doc_id of ``frame``, stored: their size is known then, and where they are few
+    Spark sends them to the texts instead of shuffling the texts."""
+    folder = new_run_dir(frame.sparkSession, "ids")
+    frame.select("doc_id").distinct().write.parquet(f"{folder}/ids")
+    return frame.sparkSession.read.parquet(f"{folder}/ids")
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the documents in ``ids`` (doc_id). These are few, so that texts needn't move."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents in ``ids`` (doc_id)."""
+    return docs.join(stored_ids(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +36,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 of 100 five-word shingles."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    single = without(docs, repeated).unionByName(docs.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    repeated = stored_ids(docs.groupBy("doc_id").count().where("count > 1"))
+    once = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    single = once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return without(single, similarity.link_documents(single, size=5, percent=80).where("doc_id <> component_id"))
 
 
