@@ -6,7 +6,8 @@ page and is aligned with further pages in turn: elements that only some pages ha
 equal neighbours are folded into a repetition, and a slot remembers whether its text varies.
 
 Slots that hold the article are then told from those of menus, adverts and the like: by the names
-of the elements around them, and, where a page names no article, by where most varying text stands.
+of the elements around them, and, where a page names no article, by which text varies: the lowest
+element around all of it is the article, with the headings and closing lines that all pages share.
 Each page's text is read from that place. A page that the wrapper doesn't fit is resolved by
 itself, by the same names.
 """
@@ -16,8 +17,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 from itertools import chain
 
@@ -43,6 +45,8 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i ins kbd l
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open paragraph, beside those that close it.
 _ENDS_PARAGRAPH = set("p div article section nav aside header footer ul ol dl table form h1 h2 h3 h4 h5 h6 hr pre blockquote main figure".split())
+#: Elements that stand in an article, not around it.
+PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table figure".split())
 _ENDS_ITSELF = set("li dt dd tr td th option".split())
 
 _TOKEN = re.compile(
@@ -80,43 +84,54 @@ def read_tokens(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
                 path.append(".".join([name, *sorted(OUTSIDE_WORDS.intersection(words))]))
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=7).digest())
+
+
 @dataclass
 class Slot:
-    """An element of a wrapper. ``texts`` holds its own text on each page, up to two kinds."""
+    """An element of a wrapper, found on ``pages`` pages. ``texts`` holds digests of its own text on
+    each page, up to two kinds."""
 
     name: str
     children: list[Slot] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    texts: set[str] = field(default_factory=set)
-    letters: int = 0
+    texts: set[int] = field(default_factory=set)
+    pages: int = 1
 
     def expression(self) -> str:
         inside = ("#" if self.texts else "") + "".join(child.expression() for child in self.children)
         return f"<{self.name}>{inside}</{self.name}>" if not (self.optional or self.repeated) else f"(<{self.name}>{inside}</{self.name}>){'+' * self.repeated}{'?' * self.optional}"
 
 
-def merge(one: Slot, other: Slot) -> Slot:
-    """Align two elements of the same name; what only one of them has becomes optional."""
+def merge(one: Slot, other: Slot, same_page: bool = False) -> Slot:
+    """Align two elements of the same name; what only one of them has becomes optional.
+
+    Neighbours on the same page have one text together, so that a menu with many entries doesn't
+    count as varying.
+    """
     children: list[Slot] = []
     names = [child.name for child in one.children], [child.name for child in other.children]
     for kind, a, b, c, d in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if kind == "equal":
-            children += map(merge, one.children[a:b], other.children[c:d])
+            children += [merge(*pair, same_page) for pair in zip(one.children[a:b], other.children[c:d])]
         else:
             for child in (*one.children[a:b], *other.children[c:d]):
                 child.optional = True
                 children.append(child)
-    texts = one.texts | other.texts
-    return Slot(one.name, fold(children), one.optional or other.optional, one.repeated or other.repeated, set(sorted(texts)[:2]), one.letters + other.letters)
+    texts, pages = one.texts | other.texts, one.pages + other.pages
+    if same_page:
+        texts, pages = {digest(f"{one.texts}{other.texts}")} if texts else texts, 1
+    return Slot(one.name, fold(children, same_page), one.optional or other.optional, one.repeated or other.repeated, set(sorted(texts)[:2]), pages)
 
 
-def fold(children: list[Slot]) -> list[Slot]:
+def fold(children: list[Slot], same_page: bool = False) -> list[Slot]:
     """Merge equal neighbours into repeated elements."""
     folded: list[Slot] = []
     for child in children:
         if folded and folded[-1].name == child.name:
-            child = merge(folded.pop(), child)
+            child = merge(folded.pop(), child, same_page)
             child.repeated = True
         folded.append(child)
     return folded
@@ -135,11 +150,10 @@ def tree(html: str) -> Slot:
             nodes.append(nodes[-1].children[-1])
         last = path
         if text and text.strip():
-            nodes[-1].texts.add(text.strip()[:80])
-            nodes[-1].letters += len(text)
+            nodes[-1].texts = {digest(f"{nodes[-1].texts}{text.strip()}")}
 
     def folded(slot: Slot) -> Slot:
-        slot.children = fold([folded(child) for child in slot.children])
+        slot.children = fold([folded(child) for child in slot.children], same_page=True)
         return slot
 
     return folded(root)
@@ -157,23 +171,22 @@ def is_outside(path: tuple[str, ...]) -> bool:
     return any("." in name or name in OUTSIDE for name in path)
 
 
-def main_path(wrapper: Slot) -> list[str]:
-    """The element that holds the article: the deepest with most of the varying text."""
+def varies(slot: Slot) -> bool:
+    """Whether an element holds text that differs between pages, or that only one page has."""
+    if is_outside((slot.name,)):
+        return False
+    return len(slot.texts) > 1 or (bool(slot.texts) and slot.pages == 1) or any(map(varies, slot.children))
 
-    def weight(slot: Slot) -> int:
-        if "." in slot.name or slot.name in OUTSIDE:
-            return 0
-        return slot.letters * (len(slot.texts) > 1) + sum(map(weight, slot.children))
 
+def main_path(wrapper: Slot) -> list[str]:
+    """The element that holds the article: the lowest around all varying text."""
     path, slot = [], wrapper
-    while slot.children:
-        heaviest = max(slot.children, key=weight)
-        if heaviest.repeated or heaviest.name in INLINE or weight(heaviest) <= 0.5 * weight(slot):
-            break
-        path.append(heaviest.name)
-        slot = heaviest
-        if slot.name in MAIN:
+    while slot.name not in MAIN and not varies(replace(slot, children=[])):
+        varying = [child for child in slot.children if varies(child)]
+        if len(varying) != 1 or varying[0].repeated or varying[0].name in INLINE | PROSE:
             break
+        slot = varying[0]
+        path.append(slot.name)
     return path
 
 
