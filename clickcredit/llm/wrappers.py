@@ -1,6 +1,6 @@
-"""Main text of web pages through wrappers inferred from pages of the same host.
+"""Main text of web pages through wrappers inferred from pages of the same host and layout.
 
-A wrapper is a regular expression without unions over a host's mark-up: elements in order, some of
+A wrapper is a regular expression without unions over the mark-up of pages: elements in order, some of
 them optional (``?``), some repeated (``+``), with text slots (``#``) between them. It starts as one
 page and is aligned with further pages in turn: elements that only some pages have become optional,
 equal neighbours are folded into a repetition, and a slot remembers whether its text varies.
@@ -8,8 +8,11 @@ equal neighbours are folded into a repetition, and a slot remembers whether its
 Slots that hold the article are then told from those of menus, adverts and the like: by the names
 of the elements around them, and, where a page names no article, by which text varies: the lowest
 element around all of it is the article, with the headings and closing lines that all pages share.
-Each page's text is read from that place. A page that the wrapper doesn't fit is resolved by
-itself, by the same names.
+A host may have several layouts, told apart by the outer elements that hold text; each has a wrapper.
+
+A page that names its article is read there. Others are read from their wrapper's place if the
+wrapper fits: all text around that place must be what the wrapper has there. Else nothing is known
+to be beside the article, and all text stays but for elements named as such.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from hashlib import blake2b
 from html import unescape
-from itertools import chain
+from itertools import chain, islice, takewhile
 
 import pandas as pd
 import pyarrow as pa
@@ -30,7 +33,9 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.texts import map_batches, read_table
 
-PAGES_PER_HOST = 10
+PAGES_PER_LAYOUT = 10
+#: Elements below the body that tell layouts apart; those further inside may differ.
+LAYOUT_DEPTH = 2
 #: Elements nested further count as part of their parent.
 DEEPEST = 100
 
@@ -190,6 +195,29 @@ def main_path(wrapper: Slot) -> list[str]:
     return path
 
 
+def text_around(slot: Slot, region: list[str], path: str = "") -> set[tuple[str, int]]:
+    """(path, digest) of all text outside ``region``, without elements named as beside the article."""
+    if is_outside((slot.name,)):
+        return set()
+    found = {(path, text) for text in slot.texts}
+    for child in slot.children:
+        if region[:1] != [child.name]:
+            found |= text_around(child, [], f"{path}/{child.name}")
+        elif region[1:]:
+            found |= text_around(child, region[1:], f"{path}/{child.name}")
+    return found
+
+
+def layout_of(html: str) -> int:
+    """A digest of the outer elements that hold text, the same for pages that are built alike."""
+    outer = set()
+    for path in {path for path, text in read_tokens(html) if text and text.strip()}:
+        if not is_outside(path):
+            around = takewhile(lambda name: name not in INLINE | PROSE, (name for name in path if name not in ("html", "body")))
+            outer.add("/".join(islice(around, LAYOUT_DEPTH)))
+    return digest(" ".join(sorted(outer)))
+
+
 def read_blocks(html: str, holds: Callable[[tuple[str, ...]], bool]) -> str:
     """Text whose path ``holds`` accepts, without elements beside the article, a block per line."""
     blocks, block = [], []
@@ -203,10 +231,12 @@ def read_blocks(html: str, holds: Callable[[tuple[str, ...]], bool]) -> str:
     return "\n".join(blocks)
 
 
-def main_text(html: str, region: tuple[str, ...]) -> str:
-    """The article's text: in its host's region, else where the page names one, else anywhere."""
-    text = read_blocks(html, lambda path: path[: len(region)] == region) if region else ""
-    text = text or read_blocks(html, lambda path: not MAIN.isdisjoint(path))
+def main_text(html: str, region: list[str], around: set[tuple[str, int]]) -> str:
+    """The article's text: where the page names one, else in its layout's region if the page has
+    only the text ``around`` it that its wrapper has, else anywhere."""
+    text = read_blocks(html, lambda path: not MAIN.isdisjoint(path))
+    if not text and region and text_around(tree(html), region) <= around:
+        text = read_blocks(html, lambda path: list(path[: len(region)]) == region)
     if text or any(f"<{name}" in html.lower() for name in MAIN):
         return text
     return read_blocks(html, lambda path: True)
@@ -217,46 +247,62 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """One row per host: the wrapper as an expression, and the path to its article as JSON.
+def with_layout(pages: DataFrame) -> DataFrame:
+    """page_id, url and html of ``pages`` with their host and layout."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = pa.array((layout_of(html.as_py() or "") for html in batch.column("html")), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, layouts], [*batch.schema.names, "layout"])
 
-    A wrapper is fitted on at most ``pages_per_host`` pages, chosen by a hash of their id. Spark
-    drops the others before the shuffle, so that a host may hold any share of the pages.
+    own = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
+    return map_batches(own, describe, "page_id long, url string, html string, host string, layout long")
+
+
+def infer_wrappers(pages: DataFrame, pages_per_layout: int = PAGES_PER_LAYOUT) -> DataFrame:
+    """One row per host and layout: the wrapper as an expression, and as JSON the path to its
+    article and the text around that.
+
+    A wrapper is fitted on at most ``pages_per_layout`` pages, chosen by a hash of their id. Spark
+    drops the others before the shuffle, so that a layout may hold any share of the pages.
     """
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
+    order = Window.partitionBy("host", "layout").orderBy(F.xxhash64("page_id"), "page_id")
     few = (
-        pages.where(F.length("html") > 0)
-        .select(host_of(F.col("url")).alias("host"), "page_id", "html")
+        with_layout(pages.where(F.length("html") > 0))
+        .select("host", "layout", "page_id", "html")
         .withColumn("number", F.row_number().over(order))
-        .where(F.col("number") <= pages_per_host)
+        .where(F.col("number") <= pages_per_layout)
     )
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         wrapper = infer(group.sort_values("number")["html"].tolist())
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [wrapper.expression()], "region": [json.dumps(main_path(wrapper))]})
+        region = main_path(wrapper)
+        found = json.dumps([region, sorted(text_around(wrapper, region)) if region else []])
+        return group[["host", "layout"]].head(1).assign(wrapper=wrapper.expression(), region=found)
 
-    return few.groupBy("host").applyInPandas(fit, "host string, wrapper string, region string")
+    return few.groupBy("host", "layout").applyInPandas(fit, "host string, layout long, wrapper string, region string")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html); empty if there is none.
 
-    A null html is an empty page. Pages without a url share a wrapper. Repeated rows are answered
+    A null html is an empty page. Pages without a url count as one host. Repeated rows are answered
     as often as they occur; other columns are ignored.
     """
-    own = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            regions = [tuple(json.loads(region or "[]")) for region in batch.column("region").to_pylist()]
-            texts = [main_text(html.as_py() or "", region) for html, region in zip(batch.column("html"), regions)]
+            texts = []
+            for html, found in zip(batch.column("html"), batch.column("region").to_pylist()):
+                region, around = json.loads(found or "[[], []]")
+                texts.append(main_text(html.as_py() or "", region, set(map(tuple, around))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    joined = own.join(wrappers.select("host", "region"), "host", "left").select("page_id", "url", "html", "region")
-    return map_batches(joined, extract, "page_id long, url string, text string, n_chars long")
+    joined = with_layout(pages).join(wrappers.select("host", "layout", "region"), ["host", "layout"], "left")
+    return map_batches(joined.select("page_id", "url", "html", "region"), extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
