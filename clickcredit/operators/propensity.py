@@ -12,6 +12,10 @@ A logistic regression (Spark ML, trained on the executors) is fitted on the
 sessions of about 80% of users, chosen by a hash of the user id so a user's
 sessions are never split between training and holdout; every session is
 then scored, and the holdout area under the ROC curve measures the model.
+
+Sessions without a user or a start time are scored too. Whether their user
+converts later can't be known, so their label is NULL and their split is
+"unlabelled": they take no part in training or in the measurement.
 """
 
 from __future__ import annotations
@@ -38,11 +42,17 @@ NUMERIC = (
 )
 
 
+def _is_known() -> F.Column:
+    return F.col(USER).isNotNull() & F.col("session_start").isNotNull()
+
+
 def session_features(sessions: DataFrame) -> DataFrame:
-    """One row per (user, session) with a start time: features of what happened in it."""
-    ev = sessions.where(F.col(USER).isNotNull() & F.col("event_at").isNotNull()).withColumn(
-        "_channel", C.channel("source", "medium")
-    )
+    """One row per (user, session): features of what happened in it.
+
+    NULL users form one group, as in the session numbers. A missing time counts as the middle of
+    the day and of the week, and a session without a user or a time as one with none before it.
+    """
+    ev = sessions.withColumn("_channel", C.channel("source", "medium"))
     not_purchase = ~C.is_conversion("event_name")
     first_touch = F.min(
         F.when(
@@ -67,23 +77,25 @@ def session_features(sessions: DataFrame) -> DataFrame:
         "session_start",
         *[F.col(c).cast("double").alias(c) for c in ["events", "touches", "channels", "other_events"]],
         *[F.col(f"n_{k}").cast("double").alias(f"n_{k}") for k in EVENT_KINDS],
-        ((C.micros("_end") - C.micros(start)) / F.lit(float(C.MINUTE_US))).alias("minutes"),
-        (C.floor_div(C.micros(start), C.HOUR_US) % 24).cast("double").alias("start_hour"),
-        F.dayofweek(C.utc_date(start)).cast("double").alias("start_weekday"),
-        (F.col("session_number") - F.lit(1)).cast("double").alias("prior_sessions"),
+        F.coalesce((C.micros("_end") - C.micros(start)) / F.lit(float(C.MINUTE_US)), F.lit(0.0)).alias("minutes"),
+        F.coalesce((C.floor_div(C.micros(start), C.HOUR_US) % 24).cast("double"), F.lit(12.0)).alias("start_hour"),
+        F.coalesce(F.dayofweek(C.utc_date(start)).cast("double"), F.lit(4.0)).alias("start_weekday"),
+        F.when(_is_known(), F.col("session_number") - F.lit(1)).otherwise(F.lit(0)).cast("double").alias("prior_sessions"),
         F.coalesce(F.col("_first.c"), F.lit("(no touch)")).alias("first_channel"),
     )
 
 
 def label_sessions(features: DataFrame, conversions: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Add ``converted``: 1.0 when the user converts within ``horizon_days`` of the session start."""
+    """Add ``converted``: 1.0 when the user converts within ``horizon_days`` of the session start,
+    NULL when the user or the start is missing."""
     targets = conversions.where(F.col(USER).isNotNull() & F.col("conversion_at").isNotNull()).select(
         USER, C.micros("conversion_at").alias("t")
     )
-    queries = features.withColumn("t", C.micros("session_start"))
+    # The lookup drops rows without a time; the label of these doesn't depend on what it finds.
+    queries = features.withColumn("t", F.coalesce(C.micros("session_start"), F.lit(0)))
     found = sequences.next_at_or_after(targets, queries, USER)
     within = F.col("next_t").isNotNull() & (F.col("next_t") - F.col("t") < F.lit(horizon_days * C.DAY_US))
-    return found.withColumn("converted", within.cast("double")).drop("t", "next_t")
+    return found.withColumn("converted", F.when(_is_known(), within.cast("double"))).drop("t", "next_t")
 
 
 def _in_training(user: str) -> F.Column:
@@ -93,7 +105,8 @@ def _in_training(user: str) -> F.Column:
 
 def fit_and_score(labelled: DataFrame, max_iter: int = 50) -> tuple[DataFrame, float]:
     """Fit on the training users, score every session; return (scores, holdout AUC)."""
-    data = labelled.withColumn("split", F.when(_in_training(USER), F.lit("train")).otherwise(F.lit("holdout")))
+    split = F.when(F.col("converted").isNull(), "unlabelled").when(_in_training(USER), "train").otherwise("holdout")
+    data = labelled.withColumn("split", split)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="first_channel", outputCol="_channel_idx", handleInvalid="keep"),

@@ -189,6 +189,23 @@ def test_propensity_learns_a_planted_signal(spark):
     assert scores.count() == 400
 
 
+def test_propensity_scores_sessions_without_user_or_time(spark):
+    rows = [(f"user{u}", 1, BASE + u * HOUR, name, "web", "cpc") for u in range(40) for name in ("page_view", "scroll")]
+    rows += [(None, 1, BASE, "page_view", None, None), (None, 7, BASE + 9 * HOUR, "scroll", "web", None)]
+    rows += [(None, 0, None, "scroll", None, None), ("user3", 0, None, "page_view", "web", "cpc")]
+    sessions = spark.createDataFrame(
+        rows, "user_pseudo_id string, session_number long, event_at timestamp, event_name string, source string, medium string"
+    )
+    bought = _conversions(spark, [(f"user{u}", BASE + (u + 1) * HOUR, 1.0) for u in range(0, 40, 2)] + [(None, BASE + 10 * HOUR, 1.0)])
+    scores, _ = P.fit_and_score(P.label_sessions(P.session_features(sessions), bought))
+    got = {(r["user_pseudo_id"], r["session_number"]): r for r in scores.collect()}
+    unlabelled = {(None, 1), (None, 7), (None, 0), ("user3", 0)}
+    assert set(got) == {(f"user{u}", 1) for u in range(40)} | unlabelled
+    assert all(0 < r["propensity"] < 1 for r in got.values())
+    assert {key for key, r in got.items() if r["converted"] is None and r["split"] == "unlabelled"} == unlabelled
+    assert all(got[f"user{u}", 1]["converted"] == float(u % 2 == 0) for u in range(40))
+
+
 def test_eligible_channel_sets_equal_pairs(spark):
     from clickcredit.operators import attribution as A
     from clickcredit.operators import sessions as S
