@@ -95,20 +95,15 @@ def read_records(content: bytes) -> Iterator[tuple]:
 
 
 def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """(page_id, original) of pages whose payload an earlier page has, from ``least_bytes`` on."""
+    """(page_id, digest, original) of payloads that an earlier page has, from ``least_bytes`` on.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads = [html.as_py() or b"" for html in batch.column("html")]
-            arrays = [batch.column("page_id"), pa.array(map(payload_digest, payloads), pa.string()), pa.array(map(len, payloads), pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["page_id", "digest", "size"])
-
-    described = map_batches(pages.select("page_id", "html"), describe, "page_id long, digest string, size long")
-    described = described.where(F.col("size") >= least_bytes)
+    ``pages`` has page_id, size and digest. A page_id with several payloads is judged by each.
+    """
+    described = pages.select("page_id", "digest", "size").where(F.col("size") >= least_bytes)
     first = described.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     # Only payloads that occur again go on, so that the join stays small.
     again = first.where("copies > 1").drop("copies")
-    return described.join(again, "digest").where("page_id > original").groupBy("page_id").agg(F.min("original").alias("original"))
+    return described.join(again, "digest").where("page_id > original").select("page_id", "digest", "original").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> int:
@@ -119,6 +114,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
     Files appear whole or not at all, and a repeated task replaces its own.
     """
     own = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("binary").alias("html"))
+    payload = F.coalesce("html", F.lit("").cast("binary"))
+    own = own.withColumn("digest", F.sha1(payload)).withColumn("size", F.length(payload))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
             number += 1
         yield pa.RecordBatch.from_pydict({"files": [number]})
 
-    joined = own.join(find_revisits(own, least_bytes), "page_id", "left")
+    joined = own.join(find_revisits(own, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "original")
     return map_batches(joined, write, "files long").agg(F.sum("files")).first()[0] or 0
 
 

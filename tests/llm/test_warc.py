@@ -38,3 +38,10 @@ def test_empty_table_and_repeated_rows(spark, work_dir):
     warc.write_archives(spark.createDataFrame([(1, "u", "same")] * 2 + [(2, "u", "same")], SCHEMA), f"{work_dir}/some")
     kinds = sorted((row["page_id"], row["record_type"]) for row in warc.read_archives(spark, f"{work_dir}/some").collect())
     assert kinds == [(1, "response"), (1, "response"), (2, "revisit")]
+
+
+def test_one_id_with_two_payloads(spark, work_dir):
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other")]
+    warc.write_archives(spark.createDataFrame(rows, SCHEMA), f"{work_dir}/two")
+    found = {(row["page_id"], row["payload_bytes"], row["record_type"], row["refers_to"]) for row in warc.read_archives(spark, f"{work_dir}/two").collect()}
+    assert found == {(1, 4, "response", None), (2, 4, "revisit", 1), (2, 5, "response", None)}
