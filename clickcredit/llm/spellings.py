@@ -85,8 +85,8 @@ def number_nodes(words: DataFrame) -> DataFrame:
             shared.setdefault(common[:size], -1 - len(shared))
 
     def number(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found, path, last, base = [], [], "", key[0] << 40
-        own = 0
+        found, path, last, own = [], [], "", 0
+        base = int(key[0]) << 40
         for word in sorted(rows["word"]):
             path = path[: len(os.path.commonprefix([last, word])) + 1]
             for size in range(len(path), len(word) + 1):

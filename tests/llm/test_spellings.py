@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter
 
+import pytest
+
 from clickcredit.llm import spellings
 
 
@@ -36,7 +38,15 @@ def check(spark, counts):
     assert {tuple(row)[0]: tuple(row)[1:] for row in rows} == expected(counts) and len(rows) == len(counts)
 
 
-def test_equals_all_pairs(spark):
+@pytest.fixture()
+def many_parts(spark):
+    """Keep small parts apart, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_equals_all_pairs(spark, many_parts):
     draw = random.Random(4)
     words = {"".join(draw.choice("aabé") for _ in range(draw.randint(1, 7))) for _ in range(500)}
     check(spark, {word: draw.choice([1, 2, 3, 5, 8, 20, 50, 200]) for word in words})
