@@ -129,6 +129,17 @@ def zero_if_null(revenue: str | Column) -> Column:
 MONEY = "decimal(38,9)"
 
 
+# Amounts below this are added exactly: the sum of a hundred billion of them still fits MONEY.
+LARGEST_EXACT = 1e18
+
+
 def money_sum(amount: str | Column) -> Column:
-    """Order-independent revenue sum: add as decimals, return a double (0 for no rows)."""
-    return F.coalesce(F.sum(col_of(amount).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    """Revenue sum as a double, 0 for no rows.
+
+    Amounts are added as decimals, so that row order doesn't matter; only larger ones than any real
+    purchase, infinite ones and NaN are added as doubles.
+    """
+    value = col_of(amount)
+    fits = F.abs(value) < F.lit(LARGEST_EXACT)
+    exact = F.coalesce(F.sum(F.when(fits, value).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    return exact + F.coalesce(F.sum(F.when(~fits, value)), F.lit(0.0))

@@ -11,33 +11,39 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickcredit.functions import columns as C
 from clickcredit.plans.common import FEED_TABLE, feed, table_path
 from clickcredit.session import new_run_dir
 from clickcredit.streaming import feed as lines
-from clickcredit.streaming import live
+from clickcredit.streaming import health, live
 
 # Lines received before this instant count as already stored when one
 # micro-batch of redelivered lines is examined on its own.
 REDELIVERY_CUTOFF = dt.datetime(2021, 1, 28, tzinfo=dt.timezone.utc)
 
+# Deliveries that the feed is stored in before its files are merged. Each takes every so many runs of
+# lines, so that resent lines and days spread over all of them, and smaller offsets also arrive later.
+DELIVERIES = 3
+PART_LINES = 100
 
-def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, **kwargs) -> dict[str, str]:
-    """Run the feed-to-live-table stream over everything available; return the table paths."""
+
+def start_ingest(spark: SparkSession, data_dir: str, out_dir: str, **kwargs) -> tuple[StreamingQuery, dict[str, str]]:
+    """Start the feed-to-live-table stream over everything available; also returns the table paths."""
     paths = {
         "live": f"{out_dir}/live_conversions",
         "quarantine": f"{out_dir}/rejected_feed_lines",
         "checkpoint": f"{out_dir}/_checkpoints/ingest",
     }
-    query = live.ingest_conversions(
-        spark,
-        table_path(data_dir, FEED_TABLE),
-        paths["live"],
-        paths["quarantine"],
-        paths["checkpoint"],
-        **kwargs,
-    )
+    source = table_path(data_dir, FEED_TABLE)
+    query = live.ingest_conversions(spark, source, paths["live"], paths["quarantine"], paths["checkpoint"], **kwargs)
+    return query, paths
+
+
+def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, **kwargs) -> dict[str, str]:
+    """Run the feed-to-live-table stream to its end; return the table paths."""
+    query, paths = start_ingest(spark, data_dir, out_dir, **kwargs)
     query.awaitTermination()
     return paths
 
@@ -137,20 +143,14 @@ batch AS (SELECT * FROM accepted WHERE received_at >= TIMESTAMPTZ '2021-01-28 00
 
 
 def live_panel_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into the live table, keep the top-50 panel current, return the final panel."""
+    """Keep the top-50 panel current while the feed streams into the live table; return the last panel."""
     out_dir = out_dir or new_run_dir(spark, "live")
-    paths = run_ingest(spark, data_dir, out_dir)
+    feed_stream, paths = start_ingest(spark, data_dir, out_dir)
     panel_path = f"{out_dir}/live_panel"
-    query = live.live_panel(spark, paths["live"], panel_path, f"{out_dir}/_checkpoints/panel")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    live.run_together(feed_stream, live.live_panel(spark, paths["live"], panel_path, f"{out_dir}/_checkpoints/panel"))
     panel = live.latest_panel(spark, panel_path)
     if panel is None:
-        return spark.createDataFrame([], live.LIVE_ROW).select(
-            F.lit(0).alias("rank"), *lines.FIELDS
-        ).limit(0)
+        panel = lines.rank_latest(live.live_rows(spark, paths["live"]))
     return panel.select("rank", *lines.FIELDS)
 
 
@@ -177,3 +177,43 @@ LIVE_REVENUE_BY_DAY_CHANNEL_SQL = ACCEPTED_LINES_CTE + (
     CAST(coalesce(sum(CAST(purchase_value AS DECIMAL(38,9))), 0) AS DOUBLE) AS revenue
 FROM stored GROUP BY ALL"""
 )
+
+
+def live_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per UTC hour of the feed: lines, refused and resent ones, and the longest delay; silent hours too."""
+    out_dir = out_dir or new_run_dir(spark, "live")
+    ingest, paths = start_ingest(spark, data_dir, out_dir)
+    counts_path = f"{out_dir}/feed_hours"
+    counting = health.count_hours(spark, table_path(data_dir, FEED_TABLE), counts_path, f"{out_dir}/_checkpoints/hours")
+    for stream in (ingest, counting):
+        stream.awaitTermination()
+    return health.feed_health(spark.read.parquet(counts_path), live.stored(spark, paths["live"]))
+
+
+LIVE_FEED_HEALTH_SQL = ACCEPTED_LINES_CTE + """
+, lines AS (
+    SELECT date_trunc('hour', timezone('UTC', c.received_at)) AS hour, c.reason IS NOT NULL AS refused,
+        a.conversion_id IS NOT NULL AND row_number() OVER (PARTITION BY a.conversion_id ORDER BY c.feed_offset) > 1 AS again,
+        epoch_us(timezone('UTC', c.received_at)) - epoch_us(a.conversion_at) AS delay
+    FROM checked c LEFT JOIN accepted a USING (feed_offset)
+), hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM lines)
+SELECT hour, count(refused) AS lines, count(*) FILTER (refused) AS rejected, count(*) FILTER (again) AS resent,
+    max(delay) / 1e6 AS max_delay_seconds
+FROM hours LEFT JOIN lines USING (hour) GROUP BY hour
+"""
+
+
+def live_table_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the feed in several deliveries, merge the live table's files after each, and read the table."""
+    out_dir = out_dir or new_run_dir(spark, "live")
+    source, paths = f"{out_dir}/feed", None
+    whole = feed(spark, data_dir)
+    for part in range(DELIVERIES):
+        chosen = whole.where(F.pmod(F.floor(F.col("feed_offset") / PART_LINES), F.lit(DELIVERIES)) == part)
+        chosen.write.mode("append").parquet(f"{source}/{FEED_TABLE}.parquet")
+        paths = run_ingest(spark, source, out_dir)
+        live.compact(spark, paths["live"], paths["checkpoint"])
+    return live.live_rows(spark, paths["live"])
+
+
+LIVE_TABLE_COMPACTION_SQL = LIVE_CONVERSION_INGEST_SQL

@@ -61,9 +61,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``feed_offset``, ``received_at`` and ``body``.
     """
-    # The parser stops after the first value. Only if nothing follows the object is the marker second.
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end-of-line"]')))
-    complete = F.try_variant_get(marked, "$[1]", "string") == "end-of-line"
+    # The parser stops after the first value. Only if nothing follows the object is the marker second,
+    # and no line can hold the checksum of itself.
+    marker = F.md5("body")
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), marker, F.lit('"]')))
+    complete = F.try_variant_get(marked, "$[1]", "string") == marker
     v = F.when(complete, F.try_parse_json(F.col("body")))
     keys = F.json_object_keys(F.col("body"))
     allowed = F.array(*[F.lit(f) for f in FIELDS])

@@ -5,22 +5,25 @@
 * the live table: one row per accepted conversion, each ``conversion_id``
   stored once (the line with the smallest offset wins), partitioned by the
   UTC day of ``conversion_at`` and sorted by ``conversion_id`` within a day;
+* the removed rows beside it: a line may arrive after one of the same id with
+  a larger offset; then its row replaces the stored one, which is listed here;
 * the quarantine table: every rejected line with its offset and reason.
 
 Exactly-once across batches, retries and restarts:
 
-* which ids were already stored is streaming aggregation state keyed by id
-  (a per-key state store lookup in the JVM, so a batch costs what it
-  carries, not the table size);
-* every batch first writes its rows to a staging folder named by batch id,
-  then copies them into partitions named by (day, batch id) with a dynamic
+* the stream's state knows of every id its smallest offset, the number of its
+  lines and their days, so a batch costs what it carries, not the table size;
+* every batch first writes its lines to a staging folder named by batch id,
+  then its rows into partitions named by (day, batch id) with a dynamic
   partition overwrite, so a retried or replayed batch replaces its own output
   and never adds it twice;
 * the batch body is retried on any error until a deadline, after which the
   query stops; a restart from the checkpoint replays the unfinished batch.
 
-Readers of the live table dedupe by ``feed_offset`` (one line, one row), so a
-replayed batch's rewritten files never count twice downstream either.
+``compact`` merges the files of finished batches into one sorted file set per
+day, while the stream goes on. ``stored`` reads the newest such set, the batches
+after it, and leaves out removed rows. Streams that follow the live table
+read its batches and the removed rows, and drop repeats by ``feed_offset``.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickcredit import schemas
 from clickcredit.functions import columns as C
-from clickcredit.streaming.feed import FIELDS, parse_feed_lines, rank_latest
+from clickcredit.streaming.feed import FIELDS, first_per_id, parse_feed_lines, rank_latest
 
 LOG = logging.getLogger(__name__)
 
@@ -67,6 +70,14 @@ LINE = T.StructType(
     list(LIVE_ROW.fields) + [T.StructField("accepted", T.BooleanType()), T.StructField("body", T.StringType()),
                              T.StructField("reason", T.StringType())]
 )
+# What the stream knows of an id that occurs in a batch; NULL beside a line.
+KNOWN = T.StructType(
+    [
+        T.StructField("smallest", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("days", T.ArrayType(T.DateType())),
+    ]
+)
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
@@ -116,65 +127,67 @@ def retrying(
     return run
 
 
-def _lines_to_store(lines: DataFrame) -> DataFrame:
-    """Rejected lines, accepted lines without an id, and the first line of each new id.
+def _lines_and_ids(lines: DataFrame) -> DataFrame:
+    """The parsed lines of each batch, and a row for each of their ids with what is known of it.
 
-    A streaming aggregation keyed by id keeps, per id, its smallest-offset line
-    and when that line arrived (the batch timestamp). In update mode a batch
-    emits every key it touched; a key is new in this batch exactly when its
-    winning line arrived in this batch, i.e. when the winner's arrival equals
-    the key's latest arrival. Lines without an id, and rejected lines, are keyed
-    by their own offset so each passes through once. The state lives in the
-    stream's checkpoint, so the check costs a key lookup per line instead of a
-    scan of the stored table, and it runs entirely in the JVM.
+    Only the ids have state: their smallest offset, the number of their lines and the days that
+    these fell on, in this and all earlier batches.
     """
     parsed = parse_feed_lines(lines).select(*[f.name for f in LINE.fields])
-    by_id = F.col("accepted") & F.col("conversion_id").isNotNull()
-    seen_at = F.current_timestamp()
-    keyed = parsed.select(
-        F.when(by_id, F.lit(0)).otherwise(F.lit(1)).alias("_key_kind"),
-        F.when(by_id, F.col("conversion_id")).otherwise(F.col("feed_offset").cast("string")).alias("_key"),
-        F.struct(*[F.col(c) for c in [f.name for f in LINE.fields]], seen_at.alias("_seen_at")).alias("_line"),
-        seen_at.alias("_seen_at"),
-    )
-    winners = keyed.groupBy("_key_kind", "_key").agg(
-        F.min("_line").alias("_first"), F.max("_seen_at").alias("_latest")
+    ids = (
+        parsed.where(F.col("accepted") & F.col("conversion_id").isNotNull())
+        .groupBy("conversion_id")
+        .agg(
+            F.min("feed_offset").alias("smallest"),
+            F.count(F.lit(1)).alias("lines"),
+            F.collect_set(C.utc_date("conversion_at")).alias("days"),
+        )
     )
-    return winners.select("_first", "_latest")
+    return parsed.unionByName(ids, allowMissingColumns=True)
 
 
-def _new_in_batch(rows: DataFrame) -> DataFrame:
-    """The lines that won their key in this batch, in the line layout."""
-    return rows.where(F.col("_first._seen_at") == F.col("_latest")).select(
-        *[F.col(f"_first.{f.name}").alias(f.name) for f in LINE.fields]
+def _as_table(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.select(
+        *[f.name for f in LIVE_ROW.fields], C.utc_date("conversion_at").alias(DAY), F.lit(batch_id).cast("long").alias(BATCH)
     )
 
 
+def removed_path(live_path: str) -> str:
+    """Where the rows are listed that a line with a smaller offset has replaced."""
+    return f"{live_path}_removed"
+
+
 def store_batch(spark: SparkSession, live_path: str, quarantine_path: str, staging_path: str):
     """The idempotent body of one micro-batch."""
 
+    def write_by(rows: DataFrame, path: str, *columns: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*columns).parquet(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = f"{staging_path}/{BATCH}={batch_id}"
-        _new_in_batch(batch).write.mode("overwrite").parquet(staged)
-        rows = spark.read.schema(LINE).parquet(staged).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        accepted = rows.where(F.col("accepted")).select(*[f.name for f in LIVE_ROW.fields], BATCH)
-        (
-            accepted.withColumn(DAY, C.utc_date("conversion_at"))
-            .repartition(DAY)
-            .sortWithinPartitions(DAY, "conversion_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY, BATCH)
-            .parquet(live_path)
-        )
-        (
-            rows.where(~F.col("accepted"))
-            .select("feed_offset", "received_at", "body", "reason", BATCH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(quarantine_path)
-        )
+        batch.write.mode("overwrite").parquet(staged)
+        rows = spark.read.schema(T.StructType(LINE.fields + KNOWN.fields)).parquet(staged)
+        lines = rows.where(F.col("smallest").isNull())
+        accepted = lines.where("accepted").drop(*KNOWN.names)
+        known = rows.where(F.col("smallest").isNotNull()).select("conversion_id", *KNOWN.names)
+        # An id's row is new if the smallest of all its offsets came with this batch.
+        won = accepted.join(known, "conversion_id").where(F.col("feed_offset") == F.col("smallest"))
+
+        # It replaces a stored row if the id had lines in earlier batches. That is rare.
+        here = accepted.groupBy("conversion_id").agg(F.count(F.lit(1)).alias("here"))
+        again = won.join(here, "conversion_id").where(F.col("lines") > F.col("here")).select("conversion_id", "days")
+        days = [row["day"] for row in again.select(F.explode_outer("days").alias("day")).distinct().collect()]
+        if days:
+            earlier = stored(spark, live_path, before=batch_id)
+            earlier = earlier.where(F.col(DAY).isNull() | F.col(DAY).isin([day for day in days if day]))
+            replaced = earlier.join(again.select("conversion_id"), "conversion_id", "left_semi")
+            write_by(_as_table(replaced, batch_id), removed_path(live_path), BATCH)
+
+        new = _as_table(won, batch_id).unionByName(_as_table(accepted.where(F.col("conversion_id").isNull()), batch_id))
+        write_by(new.repartition(DAY).sortWithinPartitions(DAY, "conversion_id"), live_path, DAY, BATCH)
+        rejected = lines.where(~F.col("accepted")).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        write_by(rejected.select(*QUARANTINE.names), quarantine_path, BATCH)
 
     return write
 
@@ -195,9 +208,11 @@ def ingest_conversions(
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     lines = stream_source(spark, source_path, schemas.FEED, **options)
+    for path in (live_path, removed_path(live_path)):
+        make_folder(spark, path)
     body = writer or store_batch(spark, live_path, quarantine_path, f"{checkpoint}/_batches")
     return (
-        _lines_to_store(lines)
+        _lines_and_ids(lines)
         .writeStream.outputMode("update")
         .foreachBatch(retrying(body, deadline_s))
         .option("checkpointLocation", f"{checkpoint}/state")
@@ -206,18 +221,80 @@ def ingest_conversions(
     )
 
 
-def read_live(spark: SparkSession, live_path: str) -> DataFrame:
-    """The live table: one row per stored line (the six columns plus offset, day, batch)."""
-    return spark.read.schema(LIVE_TABLE).parquet(live_path)
+def _folder(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that streams can follow it before it has files."""
+    hadoop_path, fs = _folder(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
+def _numbers(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """The numbers behind ``prefix`` in the names below a folder, in order; only of finished writes."""
+    hadoop_path, fs = _folder(spark, path)
+    found = []
+    for status in fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []:
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix) :].isdigit():
+            if status.isFile() or fs.exists(_folder(spark, f"{path}/{name}/_SUCCESS")[0]):
+                found.append(int(name[len(prefix) :]))
+    return sorted(found)
+
+
+def compacted_path(live_path: str) -> str:
+    """Where the merged files of finished batches are, one folder for each compaction."""
+    return f"{live_path}_compacted"
+
+
+def compact(spark: SparkSession, live_path: str, checkpoint: str) -> int | None:
+    """Merge the live table's finished batches into one sorted file set per UTC day.
+
+    The stream at ``checkpoint`` may go on meanwhile: readers take the new files once they are
+    complete, with all batches after them. Removed rows are left out for good. Returns the last batch
+    merged, None if none has finished. Without new batches, nothing is written. Files of merged
+    batches are not read any more; they may be deleted when no reader started before the merge.
+    """
+    finished = _numbers(spark, f"{checkpoint}/state/commits")
+    if not finished:
+        return None
+    last, path = finished[-1], compacted_path(live_path)
+    if last not in _numbers(spark, path, "upto="):
+        rows = stored(spark, live_path, before=last + 1)
+        ordered = rows.repartitionByRange(DAY, "conversion_id", "feed_offset").sortWithinPartitions(DAY, "conversion_id", "feed_offset")
+        # A static overwrite marks the folder as complete; a dynamic one doesn't.
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(DAY).parquet(f"{path}/upto={last}")
+    return last
+
+
+def stored(spark: SparkSession, live_path: str, before: int | None = None) -> DataFrame:
+    """The live table: offset, arrival, the six columns, day and batch of each stored conversion.
+
+    With ``before``, the table as it was before that batch.
+    """
+    merged = [upto for upto in _numbers(spark, compacted_path(live_path), "upto=") if before is None or upto < before]
+    later = F.col(BATCH) > F.lit(merged[-1] if merged else -1)
+    if before is not None:
+        later = later & (F.col(BATCH) < F.lit(before))
+    read = spark.read.schema(LIVE_TABLE)
+    rows = read.parquet(live_path).where(later)
+    if merged:
+        rows = rows.unionByName(read.parquet(f"{compacted_path(live_path)}/upto={merged[-1]}"))
+    removed = read.parquet(removed_path(live_path)).where(later).select("feed_offset")
+    return rows.join(removed, "feed_offset", "left_anti").select(*LIVE_TABLE.names)
 
 
 def live_rows(spark: SparkSession, live_path: str) -> DataFrame:
     """The stored conversions in the six columns."""
-    return read_live(spark, live_path).dropDuplicates(["feed_offset"]).select(*FIELDS)
+    return stored(spark, live_path).select(*FIELDS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(quarantine_path).dropDuplicates(["feed_offset"])
+    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
 
 
 def live_panel(
@@ -232,19 +309,29 @@ def live_panel(
 
     Each refresh ranks the previous panel together with the rows that arrived
     since, so a refresh touches at most ``n`` plus the new rows; a late row
-    with an old time enters only if it ranks among the ``n``. Each version of
-    the panel is written under its batch id and the newest complete one is
-    the current panel.
+    with an old time enters only if it ranks among the ``n``. Only when a row of
+    the panel was replaced is the whole table ranked, as a row outside may move up.
+    Each version is written under its batch id, and the newest complete one is
+    the current panel. Of the versions that this stream wrote, the last two stay.
     """
     source = stream_source(spark, live_path, LIVE_TABLE)
+    written: list[int] = []
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         previous = latest_panel(spark, panel_path, before=batch_id)
         rows = batch.select("feed_offset", *FIELDS)
         if previous is not None:
-            rows = previous.select("feed_offset", *FIELDS).unionByName(rows)
-        top = rank_latest(rows.dropDuplicates(["feed_offset"]), n)
+            new = batch.select("conversion_id", F.col("feed_offset").alias("_new"))
+            if previous.join(new, "conversion_id").where("_new < feed_offset").limit(1).count():
+                rows = stored(spark, live_path).select("feed_offset", *FIELDS)
+            rows = previous.select("feed_offset", *FIELDS).join(new, "conversion_id", "left_anti").select(rows.columns).unionByName(rows)
+        top = rank_latest(first_per_id(rows.dropDuplicates(["feed_offset"])), n)
         top.write.mode("overwrite").parquet(f"{panel_path}/{BATCH}={batch_id}")
+        written.append(batch_id)
+        for old in written[:-2]:
+            folder, fs = _folder(spark, f"{panel_path}/{BATCH}={old}")
+            fs.delete(folder, True)
+        del written[:-2]
 
     return (
         source.writeStream.foreachBatch(retrying(refresh))
@@ -254,24 +341,25 @@ def live_panel(
     )
 
 
-def _panel_versions(spark: SparkSession, panel_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(panel_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith(f"{BATCH}=") and fs.exists(done):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+def run_together(feed: StreamingQuery, follower: StreamingQuery) -> None:
+    """Wait for the ``feed`` stream to end, and for its ``follower`` to take in what the feed stored.
+
+    Either one's error stops both and is raised.
+    """
+    try:
+        while not feed.awaitTermination(1):
+            if not follower.isActive:
+                follower.awaitTermination()
+                raise RuntimeError("the following stream was stopped before the feed")
+        follower.processAllAvailable()
+    finally:
+        feed.stop()
+        follower.stop()
 
 
 def latest_panel(spark: SparkSession, panel_path: str, before: int | None = None) -> DataFrame | None:
     """The newest complete panel version (optionally older than batch ``before``), or None."""
-    versions = [v for v in _panel_versions(spark, panel_path) if before is None or v < before]
+    versions = [v for v in _numbers(spark, panel_path, f"{BATCH}=") if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{panel_path}/{BATCH}={versions[-1]}")
@@ -287,26 +375,24 @@ def live_revenue(
     """Keep revenue per UTC day and last-click channel current as live rows arrive.
 
     A streaming aggregation whose state is checkpointed, so a restart resumes
-    without counting a row twice; rows are first deduplicated by feed offset.
-    Each batch rewrites the complete, small result table.
+    without counting a row twice. Stored rows count once by their feed offset, and
+    once against it when they are removed. Each batch rewrites the complete, small
+    result table.
     """
-    source = stream_source(spark, live_path, LIVE_TABLE)
+    added = stream_source(spark, live_path, LIVE_TABLE).withColumn("_sign", F.lit(1))
+    removed = stream_source(spark, removed_path(live_path), LIVE_TABLE).withColumn("_sign", F.lit(-1))
     totals = (
-        source.dropDuplicates(["feed_offset"])
+        added.unionByName(removed)
+        .dropDuplicates(["feed_offset", "_sign"])
         .groupBy(C.utc_date("conversion_at").alias("day"), "last_click_channel")
         .agg(
-            F.count(F.lit(1)).alias("conversions"),
-            F.sum(F.col("purchase_value").cast(C.MONEY)).alias("_revenue"),
+            F.sum("_sign").cast("long").alias("conversions"),
+            C.money_sum(F.col("purchase_value") * F.col("_sign")).alias("revenue"),
         )
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "day",
-            "last_click_channel",
-            F.col("conversions").cast("long").alias("conversions"),
-            F.coalesce(F.col("_revenue"), F.lit(0).cast(C.MONEY)).cast("double").alias("revenue"),
-        ).write.mode("overwrite").parquet(out_path)
+        batch.where("conversions > 0").write.mode("overwrite").parquet(out_path)
 
     return (
         totals.writeStream.outputMode("complete")
