@@ -15,7 +15,9 @@ import argparse
 import inspect
 import sys
 
+from clickcredit.operators.quality import enforce
 from clickcredit.plans import attribution, dashboard, events, live, models, quality, stored, streams
+from clickcredit.session import build_session, new_run_dir
 
 MODULES = (events, attribution, stored, dashboard, quality, live, streams, models)
 
@@ -54,20 +56,20 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
 
-    from clickcredit.session import build_session
-
     extra = {"spark.checkpoint.dir": args.work_dir} if args.work_dir else None
     spark = build_session(f"clickcredit-{args.job}", master=args.master, extra_conf=extra)
     result = catalog[args.job](spark, args.data_dir)
-    if args.enforce_checks and args.job == "quality_checks_run":
-        from clickcredit.operators.quality import enforce
-
+    enforced = args.enforce_checks and args.job == "quality_checks_run"
+    output = args.output or (f"{new_run_dir(spark, 'checks')}/report" if enforced else None)
+    if output:
+        result.write.mode("overwrite").parquet(output)
+        result = spark.read.parquet(output)
+    if enforced:
+        print(f"report stored in {output}")
         enforce(result)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=False)
-    if not args.output and not args.show:
+    if not output and not args.show:
         result.write.format("noop").mode("overwrite").save()
     return 0
 

@@ -39,7 +39,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcredit import schemas
 from clickcredit.functions import columns as C
+from clickcredit.operators import staging
 
 USER = "user_pseudo_id"
 DEFAULT_LOOKBACK_DAYS = 30
@@ -49,6 +51,11 @@ CONVERSION_COLUMNS = ["conversion_id", USER, "conversion_at", "purchase_value"]
 ATTRIBUTED_COLUMNS = CONVERSION_COLUMNS + ["first_click_channel", "last_click_channel"]
 
 
+# Of three or more touches, the share of credit that the first and the last have each.
+EDGE_CREDIT = 0.4
+HALF_LIFE_DAYS = 7
+
+
 def lookback_us(days: int) -> int:
     """Width of the lookback in microseconds: anything under ``days + 1`` whole days."""
     return (days + 1) * C.DAY_US
@@ -57,28 +64,62 @@ def lookback_us(days: int) -> int:
 # ---------------------------------------------------------------- pair plan
 
 
-def pair_touchpoints(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
+# Parts that the touches of a user are dealt over, so that no task has all pairs of a very active one.
+SPLITS = 16
+
+
+def pair_touchpoints(touchpoints: DataFrame, conversions: DataFrame, days: int | None = None) -> DataFrame:
     """Every touchpoint with every conversion of the same user at the same time or later.
 
-    An inner equi-join on the user with the time order as a residual condition;
-    adaptive execution splits the partition of a very active user across tasks.
+    With ``days``, only pairs within that lookback. Then a user's touches are also parted by time, in
+    buckets as wide as the lookback: a conversion meets those of its own bucket and of the one before,
+    and no older touch is paired at all. A touch is in one part and bucket; conversions, which are
+    far fewer, are copied to all that they meet.
+    """
+    touch_us, conversion_us = C.micros("touchpoint_at"), C.micros("conversion_at")
+    buckets = F.array(F.lit(0))
+    if days is not None:
+        own = C.floor_div(conversion_us, lookback_us(days))
+        buckets = F.array(own - 1, own)
+    tp = touchpoints.select(
+        USER,
+        "session_id",
+        "channel",
+        "touchpoint_at",
+        F.pmod(F.hash("touchpoint_at", "channel"), F.lit(SPLITS)).alias("_part"),
+        (C.floor_div(touch_us, lookback_us(days)) if days is not None else F.lit(0)).alias("_bucket"),
+    )
+    cv = conversions.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1)))).withColumn("_bucket", F.explode(buckets))
+    pairs = tp.join(cv, [USER, "_part", "_bucket"]).where(F.col("touchpoint_at") <= F.col("conversion_at"))
+    if days is not None:
+        pairs = within_lookback(pairs, days)
+    return pairs.select(*schemas.PAIR_COLUMNS)
+
+
+def count_pairs(touchpoints: DataFrame, conversions: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Touchpoints and conversions, each with the number of ``pairs`` it is in, without making any.
+
+    A touch is paired with the user's conversions from its time on, a conversion with the touches up
+    to its own. Running totals inside each (user, time bucket) tell both, with what the buckets after
+    and before add. Rows without a user or time are left out. ``is_touch`` tells the two apart; the
+    other kind's columns are NULL.
     """
-    tp = touchpoints.alias("tp")
-    cv = conversions.alias("cv")
-    return tp.join(
-        cv,
-        (F.col(f"tp.{USER}") == F.col(f"cv.{USER}"))
-        & (F.col("tp.touchpoint_at") <= F.col("cv.conversion_at")),
-        "inner",
-    ).select(
-        F.col(f"tp.{USER}").alias(USER),
-        F.col("tp.session_id").alias("session_id"),
-        F.col("tp.channel").alias("channel"),
-        F.col("tp.touchpoint_at").alias("touchpoint_at"),
-        F.col("cv.conversion_at").alias("conversion_at"),
-        F.col("cv.purchase_value").alias("purchase_value"),
-        F.col("cv.conversion_id").alias("conversion_id"),
+    rows = touchpoints.select("*", F.col("touchpoint_at").alias("_at"), F.lit(True).alias("is_touch")).unionByName(
+        conversions.select("*", F.col("conversion_at").alias("_at"), F.lit(False).alias("is_touch")), allowMissingColumns=True
+    )
+    rows = rows.where(F.col(USER).isNotNull() & F.col("_at").isNotNull()).withColumn("_b", staging.bucket_of(C.micros("_at"), bucket_us))
+    touches, others = F.count_if(F.col("is_touch")), F.count_if(~F.col("is_touch"))
+    upto = Window.partitionBy("_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since = Window.partitionBy("_b").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    by_bucket = Window.partitionBy("_b.user").orderBy("_b.bucket")
+    totals = rows.groupBy("_b").agg(touches.alias("_touches"), others.alias("_others")).select(
+        "_b",
+        F.coalesce(F.sum("_touches").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_others").over(by_bucket.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after"),
     )
+    counted = rows.withColumn("_upto", touches.over(upto)).withColumn("_since", others.over(since)).join(totals, "_b")
+    pairs = F.when(F.col("is_touch"), F.col("_since") + F.col("_after")).otherwise(F.col("_upto") + F.col("_before"))
+    return counted.withColumn("pairs", pairs).drop("_b", "_at", "_upto", "_since", "_before", "_after")
 
 
 def in_lookback(conversion_at: str | Column, touchpoint_at: str | Column, days: int) -> Column:
@@ -137,6 +178,36 @@ def conversion_paths(eligible_pairs: DataFrame) -> DataFrame:
     )
 
 
+def positional_credit(eligible_pairs: DataFrame) -> DataFrame:
+    """Each conversion's credit by channel, over all its touches: by position and by time decay.
+
+    By position, a lone touch has all credit and two have half each; of more, the first and the last
+    have 40% each and the others share 20%. By decay, a touch counts half as much for every seven
+    days before the conversion. Touches are ordered by (time, channel), NULL first; NULL is a channel
+    of its own. A conversion's touches are summed up by channel first, so its final sums run over
+    channels only.
+    """
+    touch = _touch("touchpoint_at", "channel")
+    age = (C.micros("conversion_at") - C.micros("touchpoint_at")) / F.lit(float(HALF_LIFE_DAYS * C.DAY_US))
+    channels = eligible_pairs.groupBy("conversion_id", "purchase_value", "channel").agg(
+        F.count(F.lit(1)).alias("_own"), F.sum(F.pow(F.lit(2.0), -age)).alias("_decay"), F.min(touch).alias("_first"), F.max(touch).alias("_last")
+    )
+    whole = Window.partitionBy("conversion_id")
+    touches = F.sum("_own").over(whole)
+    edges = [(F.col(edge) == pick(edge).over(whole)).cast("int") for edge, pick in (("_first", F.min), ("_last", F.max))]
+    inner = F.try_divide((F.col("_own") - edges[0] - edges[1]) * F.lit(1 - 2 * EDGE_CREDIT), touches - 2)
+    position = F.when(touches <= 2, F.col("_own") / touches).otherwise((edges[0] + edges[1]) * F.lit(EDGE_CREDIT) + inner)
+    weights = channels.withColumn("position_weight", position).withColumn("decay_weight", F.col("_decay") / F.sum("_decay").over(whole))
+    return weights.select(
+        "conversion_id",
+        "channel",
+        "position_weight",
+        "decay_weight",
+        (F.col("position_weight") * F.col("purchase_value")).alias("position_revenue"),
+        (F.col("decay_weight") * F.col("purchase_value")).alias("decay_revenue"),
+    )
+
+
 # ------------------------------------------------------------ pair-free plan
 
 _X = "struct<t:bigint,channel:string>"

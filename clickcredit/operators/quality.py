@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG = logging.getLogger(__name__)
@@ -33,12 +33,17 @@ class QualityCheckFailed(RuntimeError):
     """Raised after the report is written when any check has failures."""
 
 
-def null_counts(df: DataFrame, model: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """(model, column_name, row_count, null_rows) for each column, from one scan."""
+def null_counts(df: DataFrame, model: str, columns: Sequence[str] | None = None, times: Column | None = None) -> DataFrame:
+    """(model, column_name, row_count, null_rows) for each column, from one scan.
+
+    A row counts ``times`` times, by default once.
+    """
     columns = list(columns or df.columns)
+    times = F.lit(1) if times is None else times
+    add = lambda value: F.coalesce(F.sum(value), F.lit(0))
     counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)],
+        add(times).alias("_rows"),
+        *[add(F.when(F.col(c).isNull(), times)).alias(f"_n{i}") for i, c in enumerate(columns)],
     )
     stacked = F.explode(
         F.array(
@@ -56,9 +61,19 @@ def null_counts(df: DataFrame, model: str, columns: Sequence[str] | None = None)
     )
 
 
-def check_not_null(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
-    """Failures of not-NULL checks: rows whose column is NULL."""
-    return null_counts(df, model, columns).select(
+def pair_null_counts(counted: DataFrame) -> DataFrame:
+    """The same for pairs that were counted instead of made (see ``attribution.count_pairs``)."""
+    sides = [("user_pseudo_id", "session_id", "channel", "touchpoint_at"), ("conversion_at", "purchase_value", "conversion_id")]
+    touches, conversions = (
+        null_counts(counted.where(F.col("is_touch") == F.lit(side == 0)), "pairs", columns, F.col("pairs"))
+        for side, columns in enumerate(sides)
+    )
+    return touches.unionByName(conversions)
+
+
+def check_not_null(nulls: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Failures of not-NULL checks, from a model's NULL counts: rows whose column is NULL."""
+    return nulls.where(F.col("column_name").isin(*columns)).select(
         "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
     )
 
@@ -83,12 +98,16 @@ def check_unique(df: DataFrame, model: str, column: str) -> DataFrame:
     )
 
 
-def quality_report(staged: DataFrame, pairs: DataFrame, mart: DataFrame) -> DataFrame:
-    """All sixteen checks: (model, column_name, check_name, failures, passed)."""
-    frames = {"staged_events": staged, "pairs": pairs, "mart": mart}
+def quality_report(staged: DataFrame, pair_nulls: DataFrame, mart: DataFrame) -> DataFrame:
+    """All sixteen checks: (model, column_name, check_name, failures, passed).
+
+    ``pair_nulls`` are the NULL counts of the pairs, from the stored table or from counted pairs.
+    """
+    frames = {"staged_events": staged, "mart": mart}
     parts = []
     for model, not_null, unique in CHECKS:
-        parts.append(check_not_null(frames[model], model, not_null))
+        nulls = pair_nulls if model == "pairs" else null_counts(frames[model], model, not_null)
+        parts.append(check_not_null(nulls, not_null))
         parts.extend(check_unique(frames[model], model, c) for c in unique)
     report = parts[0]
     for part in parts[1:]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
+from clickcredit.operators import staging
 
 USER = "user_pseudo_id"
 DEFAULT_GAP_MINUTES = 30
@@ -42,9 +43,9 @@ def sessionize_detail(
     # Staged events laid out by (user, bucket) already carry their bucket (see
     # staging.stage_events_by_bucket); reusing it avoids a second shuffle.
     if "_b" not in staged.columns:
-        staged = staged.withColumn("_b", C.floor_div(C.micros("event_at"), bucket_us))
+        staged = staged.withColumn("_b", staging.bucket_of(C.micros("event_at"), bucket_us))
     ev = staged
-    in_bucket = Window.partitionBy(USER, "_b").orderBy(
+    in_bucket = Window.partitionBy("_b").orderBy(
         F.col("event_at").asc_nulls_first(), F.col("event_name").asc_nulls_first()
     )
     ev = ev.withColumn("_lag", F.lag("event_at").over(in_bucket)).withColumn(
@@ -55,9 +56,9 @@ def sessionize_detail(
         ).otherwise(F.lit(0)),
     )
 
-    by_bucket = Window.partitionBy(USER).orderBy(F.col("_b").asc_nulls_first())
+    by_bucket = Window.partitionBy("_b.user").orderBy(F.col("_b.bucket").asc_nulls_first())
     summary = (
-        ev.groupBy(USER, "_b")
+        ev.groupBy("_b")
         .agg(
             F.min("event_at").alias("_first_at"),
             F.max("event_at").alias("_last_at"),
@@ -67,12 +68,11 @@ def sessionize_detail(
         .withColumn("_prev_last_at", F.lag("_last_at").over(by_bucket))
     )
     first_row_starts = C.starts_session("_first_at", "_prev_last_at", gap_minutes)
-    bucket_starts = F.when(F.col("_b").isNull(), F.col("_rows")).otherwise(
+    bucket_starts = F.when(F.col("_b.bucket").isNull(), F.col("_rows")).otherwise(
         first_row_starts + F.col("_inner_starts")
     )
     summary = summary.withColumn("_bucket_starts", bucket_starts).select(
-        F.col(USER).alias("_s_user"),
-        F.col("_b").alias("_s_b"),
+        "_b",
         "_prev_last_at",
         F.coalesce(
             F.sum("_bucket_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
@@ -82,13 +82,9 @@ def sessionize_detail(
         .alias("_starts_before"),
     )
 
-    joined = ev.join(
-        summary,
-        F.col(USER).eqNullSafe(F.col("_s_user")) & F.col("_b").eqNullSafe(F.col("_s_b")),
-        "inner",
-    )
+    joined = ev.join(summary, "_b")
     prev = F.coalesce(F.col("_lag"), F.col("_prev_last_at"))
-    running = Window.partitionBy(USER, "_b").orderBy(F.col("event_at").asc_nulls_first()).rangeBetween(
+    running = Window.partitionBy("_b").orderBy(F.col("event_at").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     out = (
@@ -100,7 +96,7 @@ def sessionize_detail(
             (F.col("_starts_before") + F.sum("starts_session").over(running)).cast("long"),
         )
     )
-    return out.drop("_b", "_lag", "_inner_start", "_s_user", "_s_b", "_prev_last_at", "_starts_before")
+    return out.drop("_b", "_lag", "_inner_start", "_prev_last_at", "_starts_before")
 
 
 def with_previous_event(staged: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:

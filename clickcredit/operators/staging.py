@@ -20,7 +20,7 @@ spread over all reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
@@ -103,18 +103,26 @@ def stage_events(raw: DataFrame) -> DataFrame:
 BUCKET = "_b"
 
 
+def bucket_of(time_us: Column, bucket_us: int) -> Column:
+    """The key of a user's time bucket, a struct of both.
+
+    As a single column it can be shared by an exchange, windows, aggregations and joins, and in a
+    struct NULL equals NULL, so rows without a user or time keep a bucket of their own.
+    """
+    return F.struct(F.col("user_pseudo_id").alias("user"), C.floor_div(time_us, bucket_us).alias("bucket"))
+
+
 def stage_events_by_bucket(raw: DataFrame, bucket_us: int) -> DataFrame:
-    """Staged events laid out by (user, time bucket), with the bucket as column ``_b``.
+    """Staged events laid out by (user, time bucket), with that key as column ``_b``.
 
     For jobs that go on to order each user's events (sessions): the raw rows are
-    shuffled once by (user, bucket) and merged there, so the merge and the
-    per-bucket ordering share one shuffle instead of two. Exact repeats are no
-    longer combined before that shuffle, which costs little since they are rare.
+    shuffled once by the key and merged there, so the merge, the per-bucket
+    ordering and the join with the buckets' summary share one shuffle.
     """
-    slots = param_slot_values(raw).withColumn(BUCKET, C.floor_div("event_timestamp", bucket_us))
+    slots = param_slot_values(raw).withColumn(BUCKET, bucket_of(F.col("event_timestamp"), bucket_us))
     merged = (
-        slots.repartition("user_pseudo_id", BUCKET)
-        .groupBy("user_pseudo_id", BUCKET, "event_timestamp", "event_name")
+        slots.repartition(BUCKET)
+        .groupBy(BUCKET, *EVENT_KEY)
         .agg(*[F.max(c).alias(c) for c in PROMOTED])
     )
     return _staged_columns(merged, BUCKET)

@@ -56,8 +56,13 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed conversion's ordered path of eligible touch channels."""
     staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
-    pairs = A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
-    return A.conversion_paths(A.within_lookback(pairs, LOOKBACK_DAYS))
+    return A.conversion_paths(_pairs(staged, LOOKBACK_DAYS))
+
+
+def attribution_positional_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion's revenue split over the channels of all its touches, by position and by time decay."""
+    staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
+    return A.positional_credit(_pairs(staged, LOOKBACK_DAYS))
 
 
 def first_last_transition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +122,8 @@ def approx_time_to_conversion_quantiles(spark: SparkSession, data_dir: str) -> D
     return estimates.hour_quantiles(timed.where(F.col("last_click_channel").isNotNull()))
 
 
-def _pairs(staged: DataFrame) -> DataFrame:
-    return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
+def _pairs(staged: DataFrame, days: int | None = None) -> DataFrame:
+    return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged), days)
 
 
 def rebuild_pairs_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,7 +159,7 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
         tables.write_partitioned(mart, mart_path, replace_all=True)
         stored_pairs = spark.read.parquet(pairs_path)
         stored_mart = tables.read_attributed(spark, mart_path)
-        report = quality.quality_report(spark.table(STAGED_VIEW), stored_pairs, stored_mart)
+        report = quality.quality_report(spark.table(STAGED_VIEW), quality.null_counts(stored_pairs, "pairs"), stored_mart)
         report_path = f"{out_dir}/column_checks"
         report.write.mode("overwrite").parquet(report_path)
     finally:

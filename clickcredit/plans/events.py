@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
 from clickcredit.operators import attribution as A
+from clickcredit.operators import funnel
 from clickcredit.operators import sessions as S
 from clickcredit.operators import staging
 from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_by_bucket, staged_events
 from clickcredit.sources import tables
 
 
+# Column and event name of each step to a purchase.
+CHECKOUT_STEPS = {
+    "viewed_item": "view_item",
+    "added_to_cart": "add_to_cart",
+    "began_checkout": "begin_checkout",
+    "purchased": "purchase",
+}
+
+
 def scan_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event row, exactly as stored, under the declared nested schema."""
     return raw_events(spark, data_dir)
@@ -63,18 +73,6 @@ def pivot_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.pivot_params(raw_events(spark, data_dir))
 
 
-PIVOT_EVENT_PARAMS_SQL = """
-SELECT user_pseudo_id, event_timestamp, event_name,
-    max(CASE WHEN p.key = 'source' THEN p.value.string_value END) AS source,
-    max(CASE WHEN p.key = 'medium' THEN p.value.string_value END) AS medium,
-    max(CASE WHEN p.key = 'campaign' THEN p.value.string_value END) AS campaign,
-    max(CASE WHEN p.key = 'value' THEN p.value.double_value END) AS purchase_value,
-    max(CASE WHEN p.key = 'currency' THEN p.value.string_value END) AS currency
-FROM (SELECT user_pseudo_id, event_timestamp, event_name, unnest(event_params) AS p FROM web_events)
-GROUP BY user_pseudo_id, event_timestamp, event_name
-"""
-
-
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged event table, also published as the ``stg_events`` view (not stored)."""
     return tables.publish_view(staged_events(spark, data_dir), STAGED_VIEW)
@@ -109,9 +107,9 @@ def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.conversions(staged_events(spark, data_dir))
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pairs(spark: SparkSession, data_dir: str, days: int | None = None) -> DataFrame:
     staged = staged_by_bucket(spark, data_dir)
-    return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
+    return A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged), days)
 
 
 def pair_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +119,7 @@ def pair_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_within_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose touch lies within the 30-day lookback of the conversion."""
-    return A.within_lookback(_pairs(spark, data_dir))
+    return _pairs(spark, data_dir, A.DEFAULT_LOOKBACK_DAYS)
 
 
 def days_before_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +140,8 @@ def session_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(S.USER).alias("users"),
         )
     )
-    events = sessions.groupBy(F.col("event_date").alias("day")).agg(F.count(F.lit(1)).alias("events"))
+    timed = sessions.where(F.col("event_date").isNotNull())
+    events = timed.groupBy(F.col("event_date").alias("day")).agg(F.count(F.lit(1)).alias("events"))
     return (
         starts.join(events, starts["day"].eqNullSafe(events["day"]), "full")
         .select(
@@ -154,6 +153,11 @@ def session_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checkout_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users that each channel first brought, how many get from viewing an item to purchase."""
+    return funnel.users_by_step(staged_events(spark, data_dir), CHECKOUT_STEPS)
+
+
 def touchpoint_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touchpoints and distinct users per UTC day and channel label."""
     tp = S.touchpoints(_sessions(spark, data_dir))

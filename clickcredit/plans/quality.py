@@ -15,17 +15,17 @@ from clickcredit.streaming import feed as feed_lines
 
 
 def _models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staged events, the NULL counts of the pairs, and the attributed table; no pair is made."""
     staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)
-    pairs = A.pair_touchpoints(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
-    mart = A.attribute(staged)
-    return staged.select(*schemas.STAGED_COLUMNS), pairs, mart
+    counted = A.count_pairs(S.touchpoints(S.sessionize_detail(staged)), S.conversions(staged))
+    return staged.select(*schemas.STAGED_COLUMNS), Q.pair_null_counts(counted), A.attribute(staged)
 
 
 def quality_checks_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen column checks with their failure counts.
 
-    The scheduled build calls ``operators.quality.enforce`` on this report to
-    fail the run after reporting; here the report itself is returned.
+    A scheduled run stores this report and then ends in an error if a check
+    failed (``operators.quality.enforce``); here the report itself is returned.
     """
     return Q.quality_report(*_models(spark, data_dir))
 
@@ -33,11 +33,7 @@ def quality_checks_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and NULL count of every column of the three models."""
     staged, pairs, mart = _models(spark, data_dir)
-    return (
-        Q.null_counts(staged, "staged_events")
-        .unionByName(Q.null_counts(pairs, "pairs"))
-        .unionByName(Q.null_counts(mart, "mart"))
-    )
+    return Q.null_counts(staged, "staged_events").unionByName(pairs).unionByName(Q.null_counts(mart, "mart"))
 
 
 def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:

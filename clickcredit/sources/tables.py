@@ -7,7 +7,10 @@ rerun of either leaves the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit import schemas
@@ -63,7 +66,6 @@ def write_partitioned(
     ts: str = "conversion_at",
     cluster: str = "conversion_id",
     replace_all: bool = False,
-    append: bool = False,
 ) -> None:
     """Lay rows out as one folder per UTC day of ``ts``, sorted by ``cluster`` inside.
 
@@ -71,16 +73,13 @@ def write_partitioned(
     several tasks and files while every file holds one day's rows in ``cluster``
     order; Parquet min/max statistics then prune reads by ``cluster``.
     Only the days present in ``df`` are replaced, unless ``replace_all`` is set,
-    in which case the whole table is replaced, or ``append`` is set, in which
-    case the rows are added to their days.
+    in which case the whole table is replaced.
     """
-    with_day = _with_day(df, ts)
-    # A small append goes to its days directly; larger rewrites are range-partitioned
-    # so one busy day is split over several tasks.
-    spread = with_day.repartition(DAY_COLUMN) if append else with_day.repartitionByRange(DAY_COLUMN, cluster)
     (
-        spread.sortWithinPartitions(DAY_COLUMN, cluster)
-        .write.mode("append" if append else "overwrite")
+        _with_day(df, ts)
+        .repartitionByRange(DAY_COLUMN, cluster)
+        .sortWithinPartitions(DAY_COLUMN, cluster)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
@@ -93,6 +92,31 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _days(df: DataFrame) -> set[dt.date | None]:
+    """The distinct days of ``df``: few, so they can prune reads as literals."""
+    return {row[DAY_COLUMN] for row in df.select(DAY_COLUMN).distinct().collect()}
+
+
+def _on_days(days: set[dt.date | None]) -> Column:
+    """Whether a row is on one of these days; rows without a time have a day of their own, None."""
+    on = F.coalesce(F.col(DAY_COLUMN).isin([day for day in days if day is not None]), F.lit(False))
+    return on | F.col(DAY_COLUMN).isNull() if None in days else on
+
+
+def _swap_days(spark: SparkSession, rows: DataFrame, days: set[dt.date | None], path: str, staging_path: str, **layout: str) -> None:
+    """Put ``rows`` in place of all that the table at ``path`` has on ``days``; other days stay untouched.
+
+    The rows are first written to ``staging_path``, since they may come from the table itself. A day
+    that has no rows any more keeps a file without rows.
+    """
+    write_partitioned(rows, staging_path, replace_all=True, **layout)
+    staged = read_partitioned(spark, staging_path)
+    write_partitioned(staged.select(*schemas.ATTRIBUTED_COLUMNS), path, **layout)
+    for day in days - _days(staged):
+        folder = f"{path}/{DAY_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        spark.createDataFrame([], schemas.ATTRIBUTED).write.mode("overwrite").parquet(folder)
+
+
 def upsert_by_key(
     spark: SparkSession,
     batch: DataFrame,
@@ -104,12 +128,9 @@ def upsert_by_key(
     """Merge ``batch`` into the day-partitioned table at ``path`` by ``key``.
 
     The first call creates the table. Later calls rewrite only the UTC days that
-    receive batch rows: the stored rows of those days whose key is not in the
-    batch are kept, the batch rows replace or add the rest. The merged days are
-    first written to ``staging_path`` (the stored rows cannot be overwritten
-    while they are being read), then swapped in by a dynamic partition
-    overwrite. A stored row never moves between days because its key contains
-    its time, so rows of untouched days need no rewrite. Applying a batch twice
+    receive batch rows or hold a stored row with one of the batch's keys: the stored
+    rows of those days whose key is not in the batch are kept, the batch rows replace
+    or add the rest, also where a key moves to another day. Applying a batch twice
     gives the same table as applying it once.
     """
     cols = schemas.ATTRIBUTED_COLUMNS
@@ -118,20 +139,31 @@ def upsert_by_key(
         write_partitioned(batch, path, ts=ts, cluster=key)
         return
     stored = read_partitioned(spark, path)
-    # The touched days are few (calendar days of the batch); as literals they prune
-    # the stored table to those partitions before anything is read.
-    days = [r[DAY_COLUMN] for r in _with_day(batch, ts).select(DAY_COLUMN).distinct().collect()]
-    in_days = stored[DAY_COLUMN].isin([d for d in days if d is not None])
-    if None in days:
-        in_days = in_days | stored[DAY_COLUMN].isNull()
-    touched = stored.where(in_days)
-    collides = touched.join(batch.select(key), on=key, how="left_semi").limit(1).count() > 0
-    if not collides:
-        # Nothing to replace: the batch rows are added to their days.
-        write_partitioned(batch, path, ts=ts, cluster=key, append=True)
-        return
-    kept = touched.select(*cols).join(batch.select(key), on=key, how="left_anti")
-    merged = kept.unionByName(batch)
-    write_partitioned(merged, staging_path, ts=ts, cluster=key, replace_all=True)
-    staged = read_partitioned(spark, staging_path).select(*cols)
-    write_partitioned(staged, path, ts=ts, cluster=key)
+    days = _days(_with_day(batch, ts)) | _days(stored.join(batch.select(key), key, "left_semi"))
+    kept = stored.where(_on_days(days)).select(*cols).join(batch.select(key), key, "left_anti")
+    _swap_days(spark, kept.unionByName(batch), days, path, staging_path, ts=ts, cluster=key)
+
+
+def replace_days(
+    spark: SparkSession, fresh: DataFrame, path: str, staging_path: str, first: dt.date, last: dt.date, key: str = "conversion_id"
+) -> set[dt.date | None]:
+    """Restate the days ``first`` to ``last`` of the day-partitioned table at ``path`` from ``fresh``.
+
+    Afterwards those days hold the fresh rows and nothing else, and no other day has a row with a
+    fresh key. Only days whose rows change are rewritten; they are returned. A repeated call with the
+    same rows changes nothing.
+    """
+    cols = schemas.ATTRIBUTED_COLUMNS
+    stored = read_partitioned(spark, path)
+    fresh = _with_day(fresh.select(*cols), "conversion_at")
+    restated = F.coalesce(F.col(DAY_COLUMN).between(first, last), F.lit(False))
+    elsewhere = stored.where(~restated)
+    moved = _days(elsewhere.join(fresh.select(key), key, "left_semi"))
+    rows = fresh.unionByName(elsewhere.where(_on_days(moved)).join(fresh.select(key), key, "left_anti"))
+    # A row counts up in the new days and down in the stored ones; what is left over differs.
+    before = stored.where(restated | _on_days(moved))
+    signed = rows.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    changed = _days(signed.groupBy(DAY_COLUMN, *cols).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+    if changed:
+        _swap_days(spark, rows.where(_on_days(changed)).select(*cols), changed, path, staging_path)
+    return changed
