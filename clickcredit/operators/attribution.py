@@ -111,8 +111,8 @@ def count_pairs(touchpoints: DataFrame, conversions: DataFrame, bucket_us: int =
     touches, others = F.count_if(F.col("is_touch")), F.count_if(~F.col("is_touch"))
     upto = Window.partitionBy("_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     since = Window.partitionBy("_b").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    by_bucket = Window.partitionBy("_b.user").orderBy("_b.bucket")
-    totals = rows.groupBy("_b").agg(touches.alias("_touches"), others.alias("_others")).select(
+    by_bucket = Window.partitionBy("_user").orderBy("_b")
+    totals = rows.groupBy("_b").agg(touches.alias("_touches"), others.alias("_others")).withColumn("_user", F.col("_b.user")).select(
         "_b",
         F.coalesce(F.sum("_touches").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.coalesce(F.sum("_others").over(by_bucket.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after"),

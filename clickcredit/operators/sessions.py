@@ -13,6 +13,10 @@ bucket is sorted and scanned on its own, and a small per-bucket summary
 across bucket edges. The summary has at most one row per user and bucket, so
 its per-user window is bounded by the time span, not by the event count. The
 result does not depend on the bucket width; only the task sizes do.
+
+Events are shuffled once, by a key of user and bucket; windows, summary and the
+join with it all use that layout. Where a job reads further columns, the summary
+is made from a second shuffle of times and names alone.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def sessionize_detail(
         ).otherwise(F.lit(0)),
     )
 
-    by_bucket = Window.partitionBy("_b.user").orderBy(F.col("_b.bucket").asc_nulls_first())
+    by_bucket = Window.partitionBy("_user").orderBy(F.col("_bucket").asc_nulls_first())
     summary = (
         ev.groupBy("_b")
         .agg(
@@ -65,10 +69,11 @@ def sessionize_detail(
             F.count(F.lit(1)).alias("_rows"),
             F.sum("_inner_start").alias("_inner_starts"),
         )
+        .select("*", F.col("_b.user").alias("_user"), F.col("_b.bucket").alias("_bucket"))
         .withColumn("_prev_last_at", F.lag("_last_at").over(by_bucket))
     )
     first_row_starts = C.starts_session("_first_at", "_prev_last_at", gap_minutes)
-    bucket_starts = F.when(F.col("_b.bucket").isNull(), F.col("_rows")).otherwise(
+    bucket_starts = F.when(F.col("_bucket").isNull(), F.col("_rows")).otherwise(
         first_row_starts + F.col("_inner_starts")
     )
     summary = summary.withColumn("_bucket_starts", bucket_starts).select(

@@ -134,9 +134,9 @@ def _lines_and_ids(lines: DataFrame) -> DataFrame:
     these fell on, in this and all earlier batches.
     """
     parsed = parse_feed_lines(lines).select(*[f.name for f in LINE.fields])
+    # All other lines share the id NULL; to filter them out here would parse every line once more.
     ids = (
-        parsed.where(F.col("accepted") & F.col("conversion_id").isNotNull())
-        .groupBy("conversion_id")
+        parsed.groupBy(F.when(F.col("accepted"), F.col("conversion_id")).alias("conversion_id"))
         .agg(
             F.min("feed_offset").alias("smallest"),
             F.count(F.lit(1)).alias("lines"),
