@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.llm.texts import map_batches, read_table
-from clickcredit.llm.tokens import END_ID, ID_BYTES, TokenEncoder, read_tokenizer
+from clickcredit.llm.tokens import END_ID, ID_BYTES, read_tokenizer, worker_encoder
 from clickcredit.session import new_run_dir
 
 ROOM = 2048
@@ -41,7 +41,7 @@ def tokenized_pieces(documents: DataFrame, definition: str, room: int = ROOM) ->
     """Pieces of at most ``room`` token ids of every document, each document with an end id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(definition)
+        encoder = worker_encoder(definition)
         end = END_ID.to_bytes(ID_BYTES, "little")
         for batch in batches:
             rows = []

@@ -10,6 +10,7 @@ import json
 import os
 import re
 
+import tokenizers
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -40,10 +41,10 @@ class _Unusual(Exception):
 class TokenEncoder(dict):
     """Ids of texts as little-endian 32-bit integers; as a dict, those of words after a space.
 
-    It forgets all words when it holds ``most_words``, so that its memory stays bounded.
+    Words that begin a line are in ``begun``. It forgets all words when it holds ``most_words``, so that its memory stays bounded.
     """
 
-    def __init__(self, definition: str, most_words: int = 500_000):
+    def __init__(self, definition: str, most_words: int = 800_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -53,6 +54,7 @@ class TokenEncoder(dict):
         self.model = BPE(model["vocab"], [tuple(pair) for pair in model["merges"]], cache_capacity=0)
         self.id_bytes = [token.to_bytes(ID_BYTES, "little") for token in range(self.tokenizer.get_vocab_size())]
         self.most_words = most_words
+        self.begun: dict[str, bytes] = {}
         self.marks = {mark: self.whole(mark) for mark in ".,\n"}
 
     def whole(self, text: str) -> bytes:
@@ -71,8 +73,9 @@ class TokenEncoder(dict):
             raise _Unusual
         ended, line_break, begun = word.partition("\n")
         if line_break and not (ended[-1].isspace() or begun[0].isspace()):
-            ids = self[ended] + self.marks[line_break] + self.begin(begun)
-        elif word[-1] in self.marks and word[:-1].isalpha():
+            # Two words with a line break between them hardly ever meet again.
+            return self[ended] + self.marks[line_break] + self.begin(begun)
+        if word[-1] in self.marks and word[:-1].isalpha():
             ids = self[word[:-1]] + self.marks[word[-1]]
         else:
             ids = self.word(word, " ")
@@ -83,9 +86,16 @@ class TokenEncoder(dict):
 
     def begin(self, word: str) -> bytes:
         """Ids of a word that begins a text or a line."""
-        if word[-1:] in self.marks and word[:-1].isalpha():
-            return self.word(word[:-1], "") + self.marks[word[-1]]
-        return self.word(word, "") if word else b""
+        ids = self.begun.get(word)
+        if ids is None:
+            if word[-1:] in self.marks and word[:-1].isalpha():
+                ids = self.word(word[:-1], "") + self.marks[word[-1]]
+            else:
+                ids = self.word(word, "") if word else b""
+            if len(self.begun) >= self.most_words:
+                self.begun.clear()
+            self.begun[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, without an end id."""
@@ -97,3 +107,16 @@ class TokenEncoder(dict):
         except _Unusual:
             first, *pieces = _BETWEEN_WORDS.split(text)
             return self.whole(first) + b"".join([self.get(piece) or self.whole(" " + piece) for piece in pieces])
+
+
+def worker_encoder(definition: str) -> TokenEncoder:
+    """The encoder of this worker process: the words that one task has met are known to the next.
+
+    Functions of this package reach a worker by value, with globals of their own for every task, so
+    the encoder is kept beside the tokenizer library, which a worker imports once.
+    """
+    kept = vars(tokenizers).setdefault("kept_encoders", {})
+    if definition not in kept:
+        kept.clear()
+        kept[definition] = TokenEncoder(definition)
+    return kept[definition]

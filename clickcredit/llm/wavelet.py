@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.texts import map_batches, read_table
-from clickcredit.llm.tokens import END_ID, ID_BYTES, TokenEncoder, read_tokenizer
+from clickcredit.llm.tokens import END_ID, ID_BYTES, read_tokenizer, worker_encoder
 from clickcredit.session import new_run_dir
 
 MAGIC = b"WVMX"
@@ -144,7 +144,7 @@ def write_token_shards(documents: DataFrame, definition: str, folder: str, shard
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(definition)
+        encoder = worker_encoder(definition)
         end = END_ID.to_bytes(ID_BYTES, "little")
         storage, root = fs.FileSystem.from_uri(folder)
         storage.create_dir(root, recursive=True)
