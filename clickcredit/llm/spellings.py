@@ -10,17 +10,16 @@ one letter open: no more words can share it than there are letters.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.llm.places import sorted_parts
-from clickcredit.llm.texts import map_batches, read_table
+from clickcredit.llm.texts import map_batches
 from clickcredit.session import new_run_dir
 
 #: Letters are A to Z and the Latin-1 characters from U+00C0 on. In Latin-1, each is one byte.
@@ -29,16 +28,15 @@ SHORTEST = 5
 RAREST = 3
 #: Distinct words that a task counts before it hands them on.
 COUNTED_TOGETHER = 1_000_000
-#: One in so many words of a document gets a slip of the pen, to have variants to find.
-SLIPS = 97
 
 
-def count_words(documents: DataFrame, slips: int | None = None) -> DataFrame:
-    """(word, n) of all words in ``documents`` (doc_id, text), A to Z in lower case.
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text in Latin-1, A to Z in lower case; none for null."""
+    return (text or "").encode("latin-1", "replace").translate(_LETTERS).split()
 
-    With ``slips``, one in so many words loses a letter, all its occurrences in a document alike;
-    which ones, a checksum of doc_id and word tells. Null texts have no words.
-    """
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """(word, n) of all words in the column ``text`` of ``documents``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
@@ -48,25 +46,14 @@ def count_words(documents: DataFrame, slips: int | None = None) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = (text.as_py() or "").encode("latin-1", "replace").translate(_LETTERS).split()
-                if not slips:
-                    found.update(words)
-                    continue
-                seed = zlib.crc32(f"{key}:".encode())
-                for word, times in Counter(words).items():
-                    check = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), seed)
-                    if check % slips == 0:
-                        at = check % len(word)
-                        word = word[:at] + word[at + 1 :]
-                    found[word] += times
+            for text in batch.column("text"):
+                found.update(split_words(text.as_py()))
             if len(found) > COUNTED_TOGETHER:
                 yield rows()
                 found.clear()
         yield rows()
 
-    counts = map_batches(documents.select("doc_id", "text"), count, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(documents.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def number_nodes(words: DataFrame) -> DataFrame:
@@ -193,7 +180,6 @@ def group_spellings(counts: DataFrame) -> DataFrame:
     )
 
 
-def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual form of each word in all documents, some of which are misspelt on purpose."""
-    counts = count_words(read_table(spark, data_dir, "documents"), SLIPS)
-    return group_spellings(counts.where((F.length("word") >= SHORTEST) & (F.col("n") >= RAREST)))
+def document_spellings(documents: DataFrame) -> DataFrame:
+    """The usual form of each word in ``documents`` that isn't too short or too rare to tell."""
+    return group_spellings(count_words(documents).where((F.length("word") >= SHORTEST) & (F.col("n") >= RAREST)))

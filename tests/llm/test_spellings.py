@@ -2,7 +2,6 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -56,18 +55,19 @@ def test_long_words_runs_and_chains(spark):
     check(spark, {"a" * 3000: 9, "a" * 3001: 3, "a" * 2999 + "b": 30, "book": 5, "bok": 5, "boook": 1, "boot": 10, "boat": 20, "coat": 80, "alone": 1, "": 4, "a": 9})
 
 
-def test_counts_with_slips(spark, clashing):
-    texts = {1: "Émile ÉMILE the The THE x2y ab÷cd škoda don't", 2: None, 3: "", 4: "naïve word " * 50_000}
-    texts |= {key: "alpha beta gamma delta épsilon" for key in range(10, 200)}
-    rows = spellings.count_words(clashing(texts), slips=7).collect()
-    want = Counter()
-    for key, text in texts.items():
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = re.sub("[A-Z]", lambda letter: letter[0].lower(), run)
-            drawn = zlib.crc32(f"{key}:{run}".encode())
-            want[run[: drawn % len(run)] + run[drawn % len(run) + 1 :] if drawn % 7 == 0 else run] += 1
+def test_counts(spark, clashing):
+    texts = {1: "Émile ÉMILE the The THE x2y ab÷cd škoda don't", 2: None, 3: "", 4: "naïve word " * 50_000, 5: "the"}
+    rows = spellings.count_words(clashing(texts)).collect()
+    runs = [run for text in texts.values() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+    want = Counter(re.sub("[A-Z]", lambda letter: letter[0].lower(), run) for run in runs)
     assert {row["word"]: row["n"] for row in rows} == want and len(rows) == len(want)
 
 
+def test_words_that_are_too_short_or_rare_have_no_say(documents):
+    texts = {1: "colour colour colour color word word word", 2: "colours " * 6 + "colour colours"}
+    rows = spellings.document_spellings(documents(texts)).collect()
+    assert {tuple(row) for row in rows} == {("colour", None, "colour", 4, 1, None), ("colours", None, "colours", 7, 1, None)}
+
+
 def test_empty_table(spark, documents):
     assert spellings.group_spellings(spellings.count_words(documents({}))).count() == 0
