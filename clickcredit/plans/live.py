@@ -23,12 +23,6 @@ from clickcredit.streaming import health, live
 # micro-batch of redelivered lines is examined on its own.
 REDELIVERY_CUTOFF = dt.datetime(2021, 1, 28, tzinfo=dt.timezone.utc)
 
-# Deliveries that the feed is stored in before its files are merged. Each takes every so many runs of
-# lines, so that resent lines and days spread over all of them, and smaller offsets also arrive later.
-DELIVERIES = 3
-PART_LINES = 100
-
-
 def start_ingest(spark: SparkSession, data_dir: str, out_dir: str, **kwargs) -> tuple[StreamingQuery, dict[str, str]]:
     """Start the feed-to-live-table stream over everything available; also returns the table paths."""
     paths = {
@@ -201,19 +195,3 @@ SELECT hour, count(refused) AS lines, count(*) FILTER (refused) AS rejected, cou
     max(delay) / 1e6 AS max_delay_seconds
 FROM hours LEFT JOIN lines USING (hour) GROUP BY hour
 """
-
-
-def live_table_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the feed in several deliveries, merge the live table's files after each, and read the table."""
-    out_dir = out_dir or new_run_dir(spark, "live")
-    source, paths = f"{out_dir}/feed", None
-    whole = feed(spark, data_dir)
-    for part in range(DELIVERIES):
-        chosen = whole.where(F.pmod(F.floor(F.col("feed_offset") / PART_LINES), F.lit(DELIVERIES)) == part)
-        chosen.write.mode("append").parquet(f"{source}/{FEED_TABLE}.parquet")
-        paths = run_ingest(spark, source, out_dir)
-        live.compact(spark, paths["live"], paths["checkpoint"])
-    return live.live_rows(spark, paths["live"])
-
-
-LIVE_TABLE_COMPACTION_SQL = LIVE_CONVERSION_INGEST_SQL
