@@ -53,6 +53,14 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unattributed(staged, LOOKBACK_DAYS)
 
 
+def unattributed_revenue_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions and revenue that get no credit, per UTC day and reason."""
+    missed = unattributed_conversions(spark, data_dir)
+    return missed.groupBy(C.utc_date("conversion_at").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("conversions"), C.money_sum("purchase_value").alias("revenue")
+    )
+
+
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed conversion's ordered path of eligible touch channels."""
     staged = staging.stage_events_by_bucket(raw_events(spark, data_dir), S.DEFAULT_BUCKET_US)

@@ -87,6 +87,11 @@ def in_order(events):
     return sorted(events, key=lambda event: (nulls_first(event["ts"]), event["name"] is not None, event["name"] or ""))
 
 
+def test_merged_parameters(spark, log):
+    names = ("user", "ts", "name", "source", "medium", "campaign", "value", "currency")
+    same(events.pivot_event_params(spark, log.folder), [tuple(event[name] for name in names) for event in log.staged])
+
+
 def test_previous_events_and_session_starts(spark, log):
     users = defaultdict(list)
     for event in log.staged:
@@ -184,6 +189,14 @@ def test_revenue_reports(spark, log):
             own[at] += value
     same(attribution.attribution_coverage_by_day(spark, log.folder), [(key, *values) for key, values in days.items()])
 
+    missed = defaultdict(list)
+    for event in log.conversions:
+        if event["event_id"] is None or event["event_id"] not in credited:
+            timed = event["user"] is not None and event["ts"] is not None
+            old = timed and any(at is not None and at <= event["ts"] for _, at, _ in log.touches[event["user"]])
+            missed[day(event["ts"]), "outside_lookback" if old else "no_touchpoint"].append(event["value"])
+    same(attribution.unattributed_revenue_by_reason(spark, log.folder), [(*key, len(values), sum(values)) for key, values in missed.items()])
+
 
 def test_hours_to_conversion(spark, log):
     last, first, hours = {row[0]: row[5] for row in log.mart}, {}, defaultdict(list)
