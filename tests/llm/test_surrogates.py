@@ -24,7 +24,7 @@ def test_replaced_by_kind(documents):
     first, second = re.findall(r"[\w.]+@[\w.]+\w", rows[2])
     assert first in rows[1] and first != second
     assert re.search(r"card \d{4} \d{4} \d{4} \d{4}, host 10\.\d+\.\d+\.\d+\.", rows[2])
-    assert re.fullmatch(r"Г-жа \w+ \w+, Herr \w+ \w+: \d{3}-\d{3}-\d{4} and \d{3}-\d{2}-\d{4}, key [0-9a-f]{40}", rows[3])
+    assert re.fullmatch(r"Г-жа [А-Яа-я]+, Herr \w+: \d{3}-\d{3}-\d{4} and \d{3}-\d{2}-\d{4}, key [0-9a-f]{40}", rows[3])
 
 
 def test_no_two_entities_share_a_surrogate(spark):
@@ -38,3 +38,43 @@ def test_rows_and_columns_stay(clashing, documents):
     found = surrogates.replace_personal_data(frame, "secret")
     assert found.columns == frame.columns and found.count() == 7
     assert surrogates.replace_personal_data(documents({}), "secret").count() == 0
+
+
+def test_all_mentions_of_a_person_agree(documents):
+    # Invented persons.
+    text = "Mrs. Jane Doe met Mrs. Doe. Then Jane Doe and John Smith left; Doe called Herr Xaver Doe-Smith."
+    name, other = r"([A-Z][a-z]+)", r"([A-Z][a-z]+)"
+    pattern = rf"Mrs\. {name} {name} met Mrs\. \2\. Then \1 \2 and {other} {other} left; \2 called Herr {name} \2-\4\."
+    found = surrogates.replace_personal_data(documents({1: text, 2: "Doe and Jane, unknown here"}), "secret").collect()
+    texts = {row["doc_id"]: row["text"] for row in found}
+    match = re.fullmatch(pattern, texts[1])
+    assert match and len(set(match.groups())) == 5 and not {"Jane", "Doe", "John", "Smith", "Xaver"} & set(match.groups())
+    assert match[1] in surrogates.FEMALE and match[3] in surrogates.MALE
+    assert texts[2] == "Doe and Jane, unknown here"
+
+
+def test_short_numbers_are_permuted(spark):
+    numbers = spark.range(10_000).selectExpr("concat('+1 ', lpad(id, 4, '0')) as entity")
+    made = {row["entity"]: row["surrogate"] for row in surrogates.map_entities(numbers, "secret").collect()}
+    assert set(made) == set(made.values()) and all(number != other for number, other in made.items())
+
+
+def test_writing_of_a_number_does_not_matter(documents):
+    text = "+49 30 1234567, +49-30-1234567 or +49301234567; Ann.Lee@mail.example, ann.lee@mail.example"
+    row = surrogates.replace_personal_data(documents({1: text}), "secret").first()
+    numbers, mails = row["text"].split(";")
+    assert len({re.sub(r"\D", "", number) for number in re.split(", | or ", numbers)}) == 1
+    assert len(set(mails.strip().split(", "))) == 1 and "1234567" not in numbers
+
+
+def test_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "_STEM", 1)
+    words = spark.range(500).selectExpr("concat('Name', id) as entity", "'family' as kind")
+    made = surrogates.map_entities(words, "secret")
+    assert made.select("surrogate").distinct().count() == 500
+
+
+def test_long_text(documents):
+    text = "call +1 (212) 555-0199 now " * 20_000
+    found = surrogates.replace_personal_data(documents({1: text}), "secret").first()["text"]
+    assert len(found) == len(text) and "555-0199" not in found
