@@ -49,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return surrogates.replace_personal_data(docs, key="corpus").withColumn("n_chars", F.length("text").cast("long"))
+    return surrogates.replace_personal_data(docs, surrogates.read_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
