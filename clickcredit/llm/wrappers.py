@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
@@ -32,20 +33,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.llm.texts import map_batches, read_table
+from clickcredit.session import new_run_dir
 
 PAGES_PER_LAYOUT = 10
 #: Elements below the body that tell layouts apart; those further inside may differ.
 LAYOUT_DEPTH = 2
-#: Elements nested further count as part of their parent.
+#: Of elements nested further, only those that hold an article or stand beside one are told apart.
 DEEPEST = 100
 
 MAIN = {"article", "main"}
 OUTSIDE = set("nav header footer aside form menu dialog button select textarea iframe svg head".split())
-#: Words in a class or id that mark an element beside the article.
+#: Classes and ids of an element beside the article. Names of several words count if all of them are
+#: such words or only say where it stands or what shape it has: site-footer does, has-sidebar doesn't.
 OUTSIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header"
     " menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
 )
+PLACE_WORDS = set("site main top bottom left right global primary secondary reader user box bar list links buttons widget area".split())
+#: Elements whose class never puts them beside the article.
+ALWAYS_INSIDE = set("html body article main p h1 h2 h3 h4 h5 h6".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open paragraph, beside those that close it.
@@ -62,31 +68,67 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 
-def read_tokens(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
-    """(path of open elements, text) in page order; text is None between blocks."""
-    path: list[str] = []
+def label(name: str, fields: str) -> str:
+    """An element's name, with the words of its class or id that put it beside the article."""
+    found = set()
+    for value in _NAMES.findall(fields) if name not in ALWAYS_INSIDE else ():
+        for each in value.strip("\"'").lower().split():
+            words = set(re.findall(r"[^\W\d_]+", each))
+            if words <= OUTSIDE_WORDS | PLACE_WORDS:
+                found |= words & OUTSIDE_WORDS
+    return ".".join([name, *sorted(found)])
+
+
+class OpenElements:
+    """The elements around a place in a page."""
+
+    def __init__(self) -> None:
+        self.labels: list[str] = []
+        self.count: Counter[str] = Counter()
+        #: Places of the elements below ``DEEPEST`` that matter, one of each label.
+        self.deep: list[int] = []
+
+    def path(self) -> tuple[str, ...]:
+        return (*self.labels[:DEEPEST], *[self.labels[at] for at in self.deep])
 
-    def close(name: str) -> None:
-        for at in range(len(path) - 1, -1, -1):
-            if path[at].partition(".")[0] == name:
-                del path[at:]
-                return
+    def open(self, element: str) -> None:
+        matters = element in MAIN or is_outside((element,))
+        if len(self.labels) >= DEEPEST and matters and all(self.labels[at] != element for at in self.deep):
+            self.deep.append(len(self.labels))
+        self.labels.append(element)
+        self.count[element.partition(".")[0]] += 1
 
+    def close(self, name: str) -> None:
+        """Close the innermost element of this name with all inside it."""
+        found = not self.count[name]
+        while not found:
+            closed = self.labels.pop().partition(".")[0]
+            self.count[closed] -= 1
+            found = closed == name
+        while self.deep and self.deep[-1] >= len(self.labels):
+            self.deep.pop()
+
+    def innermost(self) -> str:
+        return self.labels[-1].partition(".")[0] if self.labels else ""
+
+
+def read_tokens(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
+    """(path of open elements, text) in page order; text is None between blocks."""
+    around = OpenElements()
     for token in _TOKEN.finditer(html):
         if token["text"]:
-            yield tuple(path), token["text"]
+            yield around.path(), token["text"]
         elif token["name"]:
             name = token["name"].lower()
             if token["end"]:
-                close(name)
+                around.close(name)
             elif name in _ENDS_PARAGRAPH:
-                close("p")
-            elif name in _ENDS_ITSELF and path and path[-1].partition(".")[0] == name:
-                path.pop()
-            yield tuple(path), " " * (name == "br") if name in INLINE else None
-            if not token["end"] and name not in VOID and len(path) < DEEPEST:
-                words = re.findall(r"[a-z]+", " ".join(_NAMES.findall(token["fields"])).lower())
-                path.append(".".join([name, *sorted(OUTSIDE_WORDS.intersection(words))]))
+                around.close("p")
+            elif name in _ENDS_ITSELF and around.innermost() == name:
+                around.close(name)
+            yield around.path(), " " * (name == "br") if name in INLINE else None
+            if not token["end"] and name not in VOID:
+                around.open(label(name, token["fields"]))
 
 
 def digest(text: str) -> int:
@@ -301,7 +343,11 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    joined = with_layout(pages).join(wrappers.select("host", "layout", "region"), ["host", "layout"], "left")
+    # Stored, the wrappers have a known size: Spark sends them to the pages where they are few enough.
+    folder = new_run_dir(pages.sparkSession, "wrappers")
+    wrappers.select("host", "layout", "region").write.parquet(f"{folder}/regions")
+    regions = pages.sparkSession.read.parquet(f"{folder}/regions")
+    joined = with_layout(pages).join(regions, ["host", "layout"], "left")
     return map_batches(joined.select("page_id", "url", "html", "region"), extract, "page_id long, url string, text string, n_chars long")
 
 
