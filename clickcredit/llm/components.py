@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from clickcredit.session import new_run_dir
 
 
-def label_components(links: DataFrame) -> DataFrame:
+def label_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """(id, component) of every id in ``links`` (a, b); a component is named by its smallest id.
 
     Every id points to the smallest one that it knows, and in turn its neighbours learn of that one
     and of each other's. A round halves the way to the smallest id; each is stored, so that a lost
-    executor costs one round at most.
+    executor costs one round at most. Rounds are stored in ``folder``, or in a new one.
     """
     spark = links.sparkSession
-    folder = new_run_dir(spark, "components")
+    folder = folder or new_run_dir(spark, "components")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

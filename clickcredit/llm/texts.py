@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcredit.session import new_run_dir
+
 #: Rows that one Arrow batch may hold. Texts can be megabytes long, so Spark's default of
 #: 10,000 rows a batch could exceed a worker's memory.
 ROWS_PER_BATCH = 256
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def keep_result(result: DataFrame, label: str, folder: str) -> DataFrame:
+    """Store ``result`` in a new folder and remove ``folder``, which the same run made for steps to it."""
+    spark = result.sparkSession
+    kept = new_run_dir(spark, label)
+    result.write.parquet(f"{kept}/rows")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return spark.read.parquet(f"{kept}/rows")
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
