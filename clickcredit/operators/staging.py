@@ -48,8 +48,11 @@ def has_params(params: str = "event_params"):
     return F.size(F.col(params)) > F.lit(0)
 
 
-def param_slot_values(raw: DataFrame) -> DataFrame:
-    """The five promoted parameters read from each raw row's own list, without merging rows."""
+def param_slot_values(raw: DataFrame, **further: Column) -> DataFrame:
+    """The five promoted parameters read from each raw row's own list, without merging rows.
+
+    ``further`` columns are worked out per raw row and added.
+    """
     params = F.col("event_params")
     return raw.where(has_params()).select(
         "user_pseudo_id",
@@ -60,6 +63,7 @@ def param_slot_values(raw: DataFrame) -> DataFrame:
         C.largest_param(params, "campaign", "string_value").alias("campaign"),
         C.largest_param(params, C.AMOUNT_KEY, "double_value").alias("purchase_value"),
         C.largest_param(params, "currency", "string_value").alias("currency"),
+        *[column.alias(name) for name, column in further.items()],
     )
 
 
@@ -112,17 +116,19 @@ def bucket_of(time_us: Column, bucket_us: int) -> Column:
     return F.struct(F.col("user_pseudo_id").alias("user"), C.floor_div(time_us, bucket_us).alias("bucket"))
 
 
-def stage_events_by_bucket(raw: DataFrame, bucket_us: int) -> DataFrame:
+def stage_events_by_bucket(raw: DataFrame, bucket_us: int, **further: Column) -> DataFrame:
     """Staged events laid out by (user, time bucket), with that key as column ``_b``.
 
     For jobs that go on to order each user's events (sessions): the raw rows are
     shuffled once by the key and merged there, so the merge, the per-bucket
     ordering and the join with the buckets' summary share one shuffle.
+
+    ``further`` columns are worked out per raw row; a merged event has the smallest value of each.
     """
-    slots = param_slot_values(raw).withColumn(BUCKET, bucket_of(F.col("event_timestamp"), bucket_us))
+    slots = param_slot_values(raw, **further).withColumn(BUCKET, bucket_of(F.col("event_timestamp"), bucket_us))
     merged = (
         slots.repartition(BUCKET)
         .groupBy(BUCKET, *EVENT_KEY)
-        .agg(*[F.max(c).alias(c) for c in PROMOTED])
+        .agg(*[F.max(c).alias(c) for c in PROMOTED], *[F.min(c).alias(c) for c in further])
     )
-    return _staged_columns(merged, BUCKET)
+    return _staged_columns(merged, BUCKET, *further)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
 from clickcredit.operators import attribution as A
-from clickcredit.operators import estimates, quality
+from clickcredit.operators import customers, estimates, quality
 from clickcredit.operators import sessions as S
 from clickcredit.plans.common import (
     STAGED_VIEW,
@@ -53,6 +53,12 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unattributed(staged, LOOKBACK_DAYS)
 
 
+def acquisition_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month of first purchase, channel that won the customer, and months since."""
+    staged = _staged(spark, data_dir)
+    return customers.cohort_revenue(S.conversions(staged), A.attribute(staged, LOOKBACK_DAYS))
+
+
 def unattributed_revenue_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions and revenue that get no credit, per UTC day and reason."""
     missed = unattributed_conversions(spark, data_dir)

@@ -14,8 +14,9 @@ from clickcredit.functions import columns as C
 from clickcredit.operators import attribution as A
 from clickcredit.operators import funnel
 from clickcredit.operators import sessions as S
-from clickcredit.operators import staging
+from clickcredit.operators import staging, visits
 from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_by_bucket, staged_events
+from clickcredit.session import new_run_dir
 from clickcredit.sources import tables
 
 
@@ -153,6 +154,13 @@ def session_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def session_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the session table, one row per visit; read it back."""
+    path = f"{out_dir or new_run_dir(spark, 'sessions')}/sessions"
+    tables.replace_table(visits.session_table(raw_events(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 def checkout_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the users that each channel first brought, how many get from viewing an item to purchase."""
     return funnel.users_by_step(staged_events(spark, data_dir), CHECKOUT_STEPS)
