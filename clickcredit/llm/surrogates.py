@@ -23,17 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcredit.llm.texts import read_table
+from clickcredit.session import new_run_dir
 
 #: Setting that holds the secret key.
 KEY_SETTING = "spark.clickcredit.surrogateKey"
 
+#: Each expression first looks at one character, which rules most places out.
 _BYTE = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 EMAIL = r"(?<![\p{L}\p{N}_.+%-])[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-IP_ADDRESS = rf"(?<![\p{{L}}\p{{N}}.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)"
-PHONE = r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4})(?![\p{L}\p{N}])"
-SOCIAL_SECURITY = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
-CARD = r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
-SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"
+IP_ADDRESS = rf"(?=\d)(?<![\p{{L}}\p{{N}}.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)"
+PHONE = r"(?=[+(\d])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4})(?![\p{L}\p{N}])"
+SOCIAL_SECURITY = r"(?=\d)(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])"
+CARD = r"(?=\d)(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+SECRET = r"(?=[0-9a-fA-F])(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"
 ENTITY = "|".join((EMAIL, IP_ADDRESS, PHONE, SOCIAL_SECURITY, SECRET, CARD))
 #: Country codes by the international numbering plan.
 COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -55,11 +57,11 @@ FEMALE_CYRILLIC = "Анна Вера Елена Ирина Мария Натал
 MALE_CYRILLIC = "Алексей Антон Борис Виктор Денис Дмитрий Иван Максим Николай Олег Павел Сергей".split()
 GIVEN = (FEMALE, MALE, FEMALE_CYRILLIC, MALE_CYRILLIC)
 
-WORD = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"
+WORD = r"(?=\p{Lu})(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"
 _TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 _PART = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _KNOWN = rf"(?:{'|'.join(name for names in GIVEN for name in names)})(?:-\p{{Lu}}\p{{Ll}}+)?"
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{_TITLE}{_PART}(?:(?: \p{{Lu}}\.)? {_PART}){{0,2}}|{_KNOWN}(?:(?: \p{{Lu}}\.)? {_PART}){{1,2}})(?!\p{{L}})"
+NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{_TITLE}{_PART}(?:(?: \p{{Lu}}\.)? {_PART}){{0,2}}|{_KNOWN}(?:(?: \p{{Lu}}\.)? {_PART}){{1,2}})(?!\p{{L}})"
 
 _HEX = "0123456789abcdef"
 _LETTERS, _CYRILLIC = "abdefgiklmnoprst", "абдефгиклмнопрст"
@@ -195,12 +197,19 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     one doc_id count as one document. Texts may have any length.
     """
     row = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("row")
-    affected = F.coalesce(F.col("text").rlike(ENTITY) | F.col("text").rlike(NAME), F.lit(False))
-    numbers = F.transform(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), lambda each: F.struct(each.alias("entity"), F.lit(None).cast("string").alias("kind")))
+    # All but names have a digit or an at sign, which is quickly told.
+    may_hold = F.col("text").rlike("[0-9@]")
+    affected = F.coalesce(F.when(may_hold, F.col("text").rlike(ENTITY)).otherwise(False) | F.col("text").rlike(NAME), F.lit(False))
+    others = F.when(may_hold, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    numbers = F.transform(others, lambda each: F.struct(each.alias("entity"), F.lit(None).cast("string").alias("kind")))
     words = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), name_words))
     found = documents.select(row, F.explode(F.array_distinct(F.concat(numbers, words))).alias("own"))
     # A word has one kind in a document, so that all its mentions agree.
     entities = found.groupBy("row", F.col("own.entity").alias("entity")).agg(F.coalesce(F.max("own.kind"), F.lit("")).alias("kind"))
+    # Stored, since both the surrogates and the documents need them.
+    folder = new_run_dir(documents.sparkSession, "surrogates")
+    entities.write.parquet(f"{folder}/entities")
+    entities = documents.sparkSession.read.parquet(f"{folder}/entities")
     surrogates = map_entities(entities.select("entity", F.nullif("kind", F.lit("")).alias("kind")).distinct(), key)
     surrogates = surrogates.withColumn("kind", F.coalesce("kind", F.lit("")))
     by_row = entities.join(surrogates, ["entity", "kind"]).groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("own"))
