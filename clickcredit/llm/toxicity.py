@@ -23,11 +23,13 @@ from clickcredit.llm.texts import is_held_out, map_batches, read_table, sample_p
 WINDOW = 64
 #: Bytes that a window shares with the next, so that no word is split in both.
 OVERLAP = 16
-DICTIONARY_BYTES = 4096
+#: Bytes of common words in both dictionaries; the words of toxic text come on top, all of them.
+COMMON_BYTES = 4096
 #: A toxic word follows so many different words in toxic text, and is so many times as frequent
-#: there. Counting pairs of words keeps copies of one passage from adding up.
+#: there. Counting pairs of words keeps copies of one passage from adding up. Cross-validation on
+#: documents that aren't held out chose both numbers.
 LEAST_CONTEXTS = 8
-LEAST_RATIO = 15
+LEAST_RATIO = 5
 ROWS_PER_CLASS = 1500
 
 _PUNCTUATION = b".,;:!?\"'()[]{}#*$%&|<>-_"
@@ -136,8 +138,8 @@ def fit(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     ordinary_texts = [text for text, label in zip(texts, labels) if not label]
     toxic_texts = [text for text, label in zip(texts, labels) if label]
     usual = Counter(word for text in ordinary_texts for word in text.split())
-    common = b" ".join([b"", *[word for word, _ in usual.most_common(1000)], b""])[:DICTIONARY_BYTES]
-    marked = b"".join(mark_words(toxic_texts, ordinary_texts))[:DICTIONARY_BYTES]
+    common = b" ".join([b"", *[word for word, _ in usual.most_common(1000)], b""])[:COMMON_BYTES]
+    marked = b"".join(mark_words(toxic_texts, ordinary_texts))
     # Filled up to the same length, both refer to common words in the same way.
     ordinary, toxic = common + bytes(len(marked)), common + marked
     savings = [Windows(ordinary, toxic).savings(text) for text in texts]
