@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
 from clickcredit.operators import attribution as A
-from clickcredit.operators import funnel
+from clickcredit.operators import alerts, funnel
 from clickcredit.operators import sessions as S
 from clickcredit.operators import staging, visits
 from clickcredit.plans.common import STAGED_VIEW, raw_events, staged_by_bucket, staged_events
@@ -175,6 +175,15 @@ def touchpoint_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def channel_traffic_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily touchpoints of each channel against its last 28 days, with surges and drops marked."""
+    # Simultaneous events share a session, so touchpoints can be told apart without session numbers.
+    touches = S.channel_touches(staged_events(spark, data_dir)).distinct()
+    path = f"{out_dir or new_run_dir(spark, 'traffic')}/daily_touchpoints"
+    tables.replace_table(alerts.daily_touchpoints(touches), path)
+    return alerts.traffic_alerts(spark.read.parquet(path))
+
+
 def late_arrivals_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per shard day and how many of them belong to an earlier UTC day."""
     raw = raw_events(spark, data_dir)
