@@ -49,6 +49,13 @@ def live_conversion_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     return live.live_rows(spark, paths["live"])
 
 
+def live_rejects_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the feed, replay refused lines without the fields that nobody knows, and return the live table."""
+    paths = run_ingest(spark, data_dir, out_dir or new_run_dir(spark, "live"))
+    live.replay_rejects(spark, paths["live"], paths["quarantine"])
+    return live.live_rows(spark, paths["live"])
+
+
 # The accepted lines of the feed in DuckDB SQL, one row per line, for the reference queries below.
 ACCEPTED_LINES_CTE = r"""
 WITH j AS (

@@ -56,10 +56,21 @@ def _utc_instant(text: Column) -> Column:
     return F.try_to_timestamp(with_zone)
 
 
-def parse_feed_lines(lines: DataFrame) -> DataFrame:
+def _known_fields(body: Column, marker: Column) -> Column:
+    """The six fields of a JSON object as one VARIANT, whatever other fields it has; NULL if it isn't one."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')), "array<string>", strict)
+    complete = (F.size(parts) == 2) & (parts[1] == marker)
+    schema = ", ".join(f"{field} variant" for field in FIELDS) + ", _damaged string"
+    fields = F.from_json(body, schema, {**strict, "columnNameOfCorruptRecord": "_damaged"})
+    return F.when(complete & fields["_damaged"].isNull(), F.to_variant_object(fields.dropFields("_damaged")))
+
+
+def parse_feed_lines(lines: DataFrame, ignore_unknown: bool = False) -> DataFrame:
     """Feed lines with the six parsed fields, ``accepted`` and a rejection ``reason``.
 
-    ``lines`` has ``feed_offset``, ``received_at`` and ``body``.
+    ``lines`` has ``feed_offset``, ``received_at`` and ``body``. With ``ignore_unknown``, a line is
+    judged as if it had none but the six known fields.
     """
     # The parser stops after the first value. Only if nothing follows the object is the marker second,
     # and no line can hold the checksum of itself.
@@ -69,6 +80,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     v = F.when(complete, F.try_parse_json(F.col("body")))
     keys = F.json_object_keys(F.col("body"))
     allowed = F.array(*[F.lit(f) for f in FIELDS])
+    if ignore_unknown:
+        v, keys = _known_fields(F.col("body"), marker), F.filter(keys, lambda key: key.isin(*FIELDS))
     types = {f: _type_of(F.col("_v"), f) for f in FIELDS}
 
     at_text = F.variant_get(F.col("_v"), "$.conversion_at", "string")

@@ -21,9 +21,11 @@ Exactly-once across batches, retries and restarts:
   query stops; a restart from the checkpoint replays the unfinished batch.
 
 ``compact`` merges the files of finished batches into one sorted file set per
-day, while the stream goes on. ``stored`` reads the newest such set, the batches
-after it, and leaves out removed rows. Streams that follow the live table
-read its batches and the removed rows, and drop repeats by ``feed_offset``.
+day, while the stream goes on. ``streamed`` reads the newest such set, the batches
+after it, and leaves out removed rows. ``replay_rejects`` takes refused lines out of
+quarantine when the sender has added fields; ``stored`` reads them too. Streams that follow the live table
+read its batches and the removed rows, and drop repeats by ``feed_offset``; they
+don't see replays.
 """
 
 from __future__ import annotations
@@ -179,7 +181,7 @@ def store_batch(spark: SparkSession, live_path: str, quarantine_path: str, stagi
         again = won.join(here, "conversion_id").where(F.col("lines") > F.col("here")).select("conversion_id", "days")
         days = [row["day"] for row in again.select(F.explode_outer("days").alias("day")).distinct().collect()]
         if days:
-            earlier = stored(spark, live_path, before=batch_id)
+            earlier = streamed(spark, live_path, before=batch_id)
             earlier = earlier.where(F.col(DAY).isNull() | F.col(DAY).isin([day for day in days if day]))
             replaced = earlier.join(again.select("conversion_id"), "conversion_id", "left_semi")
             write_by(_as_table(replaced, batch_id), removed_path(live_path), BATCH)
@@ -263,7 +265,7 @@ def compact(spark: SparkSession, live_path: str, checkpoint: str) -> int | None:
         return None
     last, path = finished[-1], compacted_path(live_path)
     if last not in _numbers(spark, path, "upto="):
-        rows = stored(spark, live_path, before=last + 1)
+        rows = streamed(spark, live_path, before=last + 1)
         ordered = rows.repartitionByRange(DAY, "conversion_id", "feed_offset").sortWithinPartitions(DAY, "conversion_id", "feed_offset")
         # A static overwrite marks the folder as complete; a dynamic one doesn't.
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -271,10 +273,10 @@ def compact(spark: SparkSession, live_path: str, checkpoint: str) -> int | None:
     return last
 
 
-def stored(spark: SparkSession, live_path: str, before: int | None = None) -> DataFrame:
-    """The live table: offset, arrival, the six columns, day and batch of each stored conversion.
+def streamed(spark: SparkSession, live_path: str, before: int | None = None) -> DataFrame:
+    """What the stream has stored: offset, arrival, the six columns, day and batch of each conversion.
 
-    With ``before``, the table as it was before that batch.
+    With ``before``, what it had stored before that batch.
     """
     merged = [upto for upto in _numbers(spark, compacted_path(live_path), "upto=") if before is None or upto < before]
     later = F.col(BATCH) > F.lit(merged[-1] if merged else -1)
@@ -288,13 +290,63 @@ def stored(spark: SparkSession, live_path: str, before: int | None = None) -> Da
     return rows.join(removed, "feed_offset", "left_anti").select(*LIVE_TABLE.names)
 
 
+def replayed_path(live_path: str) -> str:
+    """Where the rows of refused lines are that a replay accepted, one folder for each replay."""
+    return f"{live_path}_replayed"
+
+
+def _replayed(spark: SparkSession, live_path: str) -> DataFrame | None:
+    numbers = _numbers(spark, replayed_path(live_path), "replay=")
+    return spark.read.schema(LIVE_TABLE).parquet(*[f"{replayed_path(live_path)}/replay={number}" for number in numbers]) if numbers else None
+
+
+def stored(spark: SparkSession, live_path: str) -> DataFrame:
+    """The live table: what the stream has stored, and the lines that replays accepted.
+
+    Of an id that both have, the row with the smaller offset counts. As this is settled on reading,
+    the stream needn't know of replays, whatever it stores after them.
+    """
+    rows, replayed = streamed(spark, live_path), _replayed(spark, live_path)
+    if replayed is None:
+        return rows
+    replayed = first_per_id(replayed)
+
+    def unless_earlier(own: DataFrame, others: DataFrame) -> DataFrame:
+        rivals = others.select(F.col("conversion_id").alias("_id"), F.col("feed_offset").alias("_offset"))
+        return own.join(rivals, (F.col("conversion_id") == F.col("_id")) & (F.col("_offset") < F.col("feed_offset")), "left_anti")
+
+    return unless_earlier(rows, replayed).unionByName(unless_earlier(replayed, rows))
+
+
+def replay_rejects(spark: SparkSession, live_path: str, quarantine_path: str) -> int:
+    """Store the refused lines that are right but for fields nobody knows; returns their number.
+
+    They leave the quarantine table in the same step, since that is read without replayed lines. The
+    stream may go on meanwhile. A repeated replay finds nothing new and writes nothing; one replay
+    may run at a time.
+    """
+    refused = read_quarantine(spark, quarantine_path, live_path)
+    accepted = parse_feed_lines(refused.select(*schemas.FEED.names), ignore_unknown=True).where("accepted")
+    numbers = _numbers(spark, replayed_path(live_path), "replay=")
+    number = numbers[-1] + 1 if numbers else 0
+    if not accepted.limit(1).count():
+        return 0
+    path = f"{replayed_path(live_path)}/replay={number}"
+    # The folder counts once it is complete; what a broken replay left in it is replaced.
+    _as_table(accepted, -1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def live_rows(spark: SparkSession, live_path: str) -> DataFrame:
     """The stored conversions in the six columns."""
     return stored(spark, live_path).select(*FIELDS)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
+def read_quarantine(spark: SparkSession, quarantine_path: str, live_path: str | None = None) -> DataFrame:
+    """The refused lines; with ``live_path``, without those that a replay has stored there."""
+    lines = spark.read.schema(QUARANTINE).parquet(quarantine_path)
+    replayed = _replayed(spark, live_path) if live_path else None
+    return lines if replayed is None else lines.join(replayed.select("feed_offset"), "feed_offset", "left_anti").select(*QUARANTINE.names)
 
 
 def live_panel(
