@@ -111,7 +111,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
 
     A null html is an empty payload; a page without url gets no target. Repeated rows are all
     written: as page_id orders the copies, rows with the same id and payload share their role.
-    Files appear whole or not at all, and a repeated task replaces its own.
+    Files appear whole or not at all. A task writes its rows in one order, so that a repeated one
+    makes the same files again and replaces its own.
     """
     own = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("binary").alias("html"))
     payload = F.coalesce("html", F.lit("").cast("binary"))
@@ -132,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
         for batch in batches:
             for row in zip(*(batch.column(name) for name in ("page_id", "url", "html", "original"))):
                 page_id, url, html, original = (value.as_py() for value in row)
-                members.append(gzip.compress(write_record(page_id, url, html or b"", original, date), 3))
+                members.append(gzip.compress(write_record(page_id, url, html or b"", original, date), 3, mtime=0))
                 size += len(members[-1])
                 if size >= file_bytes:
                     close()
@@ -142,7 +143,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
             number += 1
         yield pa.RecordBatch.from_pydict({"files": [number]})
 
-    joined = own.join(find_revisits(own, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "original")
+    joined = own.join(find_revisits(own, least_bytes), ["page_id", "digest"], "left")
+    joined = joined.sortWithinPartitions("page_id", "digest", "url").select("page_id", "url", "html", "original")
     return map_batches(joined, write, "files long").agg(F.sum("files")).first()[0] or 0
 
 

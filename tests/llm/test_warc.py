@@ -45,3 +45,11 @@ def test_one_id_with_two_payloads(spark, work_dir):
     warc.write_archives(spark.createDataFrame(rows, SCHEMA), f"{work_dir}/two")
     found = {(row["page_id"], row["payload_bytes"], row["record_type"], row["refers_to"]) for row in warc.read_archives(spark, f"{work_dir}/two").collect()}
     assert found == {(1, 4, "response", None), (2, 4, "revisit", 1), (2, 5, "response", None)}
+
+
+def test_a_repeated_task_in_another_row_order_replaces_its_files(spark, work_dir):
+    rows = [(key, f"u{key}", f"{key} " * (key % 7 * 50)) for key in range(60)]
+    folder = f"{work_dir}/again"
+    for order in (rows, rows[::-1]):
+        warc.write_archives(spark.createDataFrame(order, SCHEMA).coalesce(1), folder, file_bytes=700)
+    assert sorted(row["page_id"] for row in warc.read_archives(spark, folder).collect()) == list(range(60))
