@@ -20,8 +20,11 @@ from clickcredit.llm.hashing import combine, word_hashes
 from clickcredit.llm.texts import map_batches, read_table
 
 #: Offsets of the words that count. Each mask leaves out other positions, so that one of them fits
-#: between replaced words wherever these stand.
-SEEDS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7), (0, 2, 3, 4, 5, 7))
+#: between replaced words wherever these stand: of 13 words or more, a fifth may be replaced.
+SEEDS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7), (0, 2, 3, 4, 5, 7), (0, 1, 2, 4, 9, 10), (0, 1, 6, 8, 9, 10))
+#: Items too short for a seed are looked up as a whole, from this many words on. Fewer words, such
+#: as a bare "yes", occur everywhere and tell nothing of a benchmark.
+SHORTEST_ITEM = 4
 #: Benchmark words that one pass over the documents holds in memory. Larger benchmarks take more passes.
 WORDS_PER_PASS = 1_000_000
 LEAST_WORDS = 13
@@ -47,6 +50,7 @@ def words_of(text: bytes | None) -> np.ndarray:
 class SeedIndex:
     """Benchmark items by the hashes of their masked positions, sorted by hash for each seed."""
 
+    seeds: list[tuple[int, ...]]
     item_ids: list[int]
     items: list[np.ndarray]
     hashes: list[np.ndarray]
@@ -58,8 +62,12 @@ class SeedIndex:
 def index_items(rows: list[tuple[int, bytes | None]]) -> SeedIndex:
     items = [words_of(text) for _, text in rows]
     hashes, owners, positions, filters = [], [], [], []
-    for seed in SEEDS:
-        own = [combine(item, seed) for item in items]
+    span = 1 + min(seed[-1] for seed in SEEDS)
+    short = sorted({len(item) for item in items if SHORTEST_ITEM <= len(item) < span})
+    seeds = [*SEEDS, *[tuple(range(size)) for size in short]]
+    for seed in seeds:
+        # A short item has a seed of its own length, which no longer one needs.
+        own = [combine(item, seed) if seed in SEEDS or len(item) == len(seed) else np.zeros(0, np.uint64) for item in items]
         joined = np.concatenate([np.zeros(0, np.uint64), *own])
         order = np.argsort(joined, kind="stable")
         hashes.append(joined[order])
@@ -68,7 +76,7 @@ def index_items(rows: list[tuple[int, bytes | None]]) -> SeedIndex:
         there = np.zeros(1 << _FILTER_BITS, bool)
         there[joined >> np.uint64(64 - _FILTER_BITS)] = True
         filters.append(there)
-    return SeedIndex([key for key, _ in rows], items, hashes, owners, positions, filters)
+    return SeedIndex(seeds, [key for key, _ in rows], items, hashes, owners, positions, filters)
 
 
 def best_stretch(equal: np.ndarray, least_equal: float) -> tuple[int, int]:
@@ -85,7 +93,7 @@ def best_stretch(equal: np.ndarray, least_equal: float) -> tuple[int, int]:
 def find_overlaps(words: np.ndarray, index: SeedIndex, least_words: int, least_equal: float) -> dict[int, tuple[int, int, int, int]]:
     """Best overlap by item number: word in the document, word in the item, length, equal words."""
     shifts: set[tuple[int, int]] = set()
-    for number, seed in enumerate(SEEDS):
+    for number, seed in enumerate(index.seeds):
         own = combine(words, seed)
         near = np.flatnonzero(index.filters[number][own >> np.uint64(64 - _FILTER_BITS)])
         if not len(near):
@@ -110,8 +118,8 @@ def find_contamination(
     """The best overlap of each document (doc_id, text) with each benchmark item (item_id, text).
 
     An overlap has at least ``least_words`` words, or the whole item if that is shorter, and
-    ``least_equal`` of them agree, case and ASCII punctuation aside. Items of fewer words than a
-    seed spans, and null texts, match nothing. Rows are answered as often as they occur; other
+    ``least_equal`` of them agree, case and ASCII punctuation aside. Items of 4 to 7 words are found
+    where all their words agree; shorter ones, and null texts, match nothing. Rows are answered as often as they occur; other
     columns are ignored. The benchmark is taken in parts of bounded size, each against all documents.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), plain(F.col("text")).alias("text"))
