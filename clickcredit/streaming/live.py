@@ -106,24 +106,24 @@ def retrying(
 ) -> Callable[[DataFrame, int], None]:
     """Wrap an idempotent batch writer: retry on any error until ``deadline_s`` has passed.
 
-    After the deadline the last error is raised, which stops the stream; a
-    restart from the checkpoint replays the batch.
+    Only the time between attempts counts, not their own work: a large batch may need longer than
+    the deadline for a single write. After the deadline the last error is raised, which stops the
+    stream; a restart from the checkpoint replays the batch.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        start = time.monotonic()
-        wait = first_wait_s
+        waited, wait = 0.0, first_wait_s
         while True:
             try:
                 write(batch, batch_id)
                 return
             except Exception as err:
-                elapsed = time.monotonic() - start
-                if elapsed + wait > deadline_s:
-                    LOG.error("batch %s failed for %.1fs, giving up: %s", batch_id, elapsed, err)
+                if waited + wait > deadline_s:
+                    LOG.error("batch %s failed after %.1fs of waiting, giving up: %s", batch_id, waited, err)
                     raise
                 LOG.warning("batch %s write failed, retrying in %.1fs: %s", batch_id, wait, err)
                 time.sleep(wait)
+                waited += wait
                 wait = min(wait * 2, 5.0)
 
     return run

@@ -177,3 +177,16 @@ def test_redelivered_batch_against_stored_ids(spark):
     stored = spark.createDataFrame([("b",)], "conversion_id string")
     got = sorted(((r["conversion_id"], r["purchase_value"]) for r in lines.drop_redelivered(batch, stored).collect()), key=str)
     assert got == sorted([("a", 1.0), (None, 4.0), (None, 5.0)], key=str)
+
+
+def test_slow_writes_do_not_use_up_the_deadline():
+    attempts = []
+
+    def slow(batch, batch_id):
+        attempts.append(batch_id)
+        time.sleep(0.4)
+        if len(attempts) < 3:
+            raise RuntimeError("made up for the test")
+
+    live.retrying(slow, deadline_s=0.5, first_wait_s=0.1)(None, 7)
+    assert attempts == [7, 7, 7]
