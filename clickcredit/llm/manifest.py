@@ -121,8 +121,9 @@ def build_manifest(rows: DataFrame) -> DataFrame:
     tree's root itself. ``changed`` is the digest that a row would have after a change, else null.
 
     Returns key, digest, subroot (of its part), root, proof (digest of all siblings from the leaf to
-    the root) and copied: the nodes that the version with the changed row doesn't share, from the
-    leaf to that version's root; null without a change. Repeated rows are leaves of their own.
+    the root), folded (the root that the row, as changed or else as it is, gives with these siblings)
+    and copied: the nodes that the version with the changed row doesn't share, from the leaf to that
+    version's root; null without a change. Repeated rows are leaves of their own.
     """
     spark, folder = rows.sparkSession, new_run_dir(rows.sparkSession, "manifest")
     tree = F.coalesce(F.concat(F.lit("="), "part"), F.lit(""))
@@ -150,12 +151,14 @@ def build_manifest(rows: DataFrame) -> DataFrame:
         rows = rows.sort_values("place")
         paths = _paths(rows, block)
         proofs = [digest(*[sibling[1:] for sibling in path]) for path in paths]
-        copied = [copy_path(changed, path) if changed else None for changed, path in zip(rows["changed"], paths)]
+        nodes = [copy_path(changed or own, path) for changed, own, path in zip(rows["changed"], rows["digest"], paths)]
+        folded, copied = [each[-1] for each in nodes], [each if changed else None for changed, each in zip(rows["changed"], nodes)]
         subroot, root = block["roots"].iloc[0]
-        return pd.DataFrame({"key": rows["key"].values, "digest": rows["digest"].values, "subroot": subroot, "root": root, "proof": proofs, "copied": copied})
+        found = {"digest": rows["digest"].values, "subroot": subroot, "root": root, "proof": proofs, "folded": folded, "copied": copied}
+        return pd.DataFrame({"key": rows["key"].values, **found})
 
     proven = _with_blocks(levels[0], above).applyInPandas(
-        prove, "key string, digest string, subroot string, root string, proof string, copied array<string>"
+        prove, "key string, digest string, subroot string, root string, proof string, folded string, copied array<string>"
     )
     return proven.withColumn("key", F.col("key").cast("long"))
 
@@ -164,8 +167,8 @@ def verify_documents(documents: DataFrame) -> DataFrame:
     """The manifest of ``documents`` by language, and whether each document still fits it.
 
     ``altered`` is a struct of a document's FIELDS as they are found now, or null where nothing is to
-    be compared. Returns doc_id, leaf, subroot, root, proof_sha256, folded_root (of the version with
-    the altered row, else the root) and verified (whether both roots are equal).
+    be compared. Returns doc_id, leaf, subroot, root, proof_sha256, folded_root (what the altered row, or
+    else the row itself, gives with its siblings) and verified (whether both roots are equal).
     """
     rows = documents.select(
         F.col("doc_id").cast("long").alias("key"),
@@ -173,13 +176,12 @@ def verify_documents(documents: DataFrame) -> DataFrame:
         row_digest(*[F.col(name) for name in FIELDS]).alias("digest"),
         F.when(F.col("altered").isNotNull(), row_digest(*[F.col(f"altered.{name}") for name in FIELDS])).alias("changed"),
     )
-    folded = F.coalesce(F.element_at("copied", -1), "root")
     return build_manifest(rows).select(
         F.col("key").alias("doc_id"),
         F.col("digest").alias("leaf"),
         "subroot",
         "root",
         F.col("proof").alias("proof_sha256"),
-        folded.alias("folded_root"),
-        (folded == F.col("root")).alias("verified"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
     )

@@ -55,6 +55,7 @@ def test_equals_a_tree_built_in_memory(spark, monkeypatch, height):
             assert (got["digest"], got["subroot"], got["root"]) == (row[2], parts[part][0], root)
             assert got["proof"] == sha(*[sibling for _, sibling in path])
             assert (got["copied"] or [None])[-1] == (climb(row[3], path) if row[3] else None)
+            assert got["folded"] == climb(row[3] or row[2], path)
 
 
 def test_nulls_repeated_rows_and_an_empty_table(spark):
