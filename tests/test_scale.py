@@ -7,7 +7,7 @@ import datetime as dt
 import glob
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +64,31 @@ def test_no_task_has_all_pairs_of_a_user(spark, pair_inputs):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_pairs_of_a_user_stay_apart_when_small_partitions_are_merged(spark, pair_inputs):
+    pairs = A.pair_touchpoints(*pair_inputs).where("user_pseudo_id = 'hot'")
+    tasks = Counter(row[0] for row in pairs.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < sum(tasks.values()) / 2
+
+
+@pytest.mark.parametrize("size", [7, 256])
+def test_paths_and_credit_equal_those_of_pairs_without_making_any(spark, pair_inputs, monkeypatch, size):
+    monkeypatch.setattr(A, "PATHS_PER_PART", size)
+    touches, conversions = pair_inputs
+    touches = touches.withColumn("channel", F.when(F.col("session_id") % 7 > 0, F.concat(F.lit("a / "), F.col("session_id") % 5)))
+    want = defaultdict(list)
+    for row in A.pair_touchpoints(touches, conversions, 30).collect():
+        want[row["conversion_id"]].append((row["touchpoint_at"], row["channel"] or "", row["channel"], row["conversion_at"]))
+    paths, credit = A.conversion_paths(touches, conversions, 30), A.positional_credit(touches, conversions, 30)
+    assert {row["conversion_id"]: row["path"] for row in paths.collect()} == {key: [touch[2] for touch in sorted(own)] for key, own in want.items()}
+    decay = defaultdict(float)
+    for key, own in want.items():
+        weights = [(channel, 2 ** (-(at - touched).total_seconds() / (7 * 86400))) for touched, _, channel, at in own]
+        for channel, weight in weights:
+            decay[key, channel] += weight / sum(each for _, each in weights)
+    assert {(row["conversion_id"], row["channel"]): row["decay_weight"] for row in credit.collect()} == pytest.approx(decay)
+    assert "touchpoint_at <= conversion_at" not in re.sub(r"#\d+L?", "", plan(paths) + plan(credit))
+
+
 def test_old_touches_are_never_paired(spark, pair_inputs):
     bounded = A.pair_touchpoints(*pair_inputs, 30)
     assert bounded.count() == A.within_lookback(A.pair_touchpoints(*pair_inputs), 30).count()
