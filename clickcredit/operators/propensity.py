@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import columns as C
 from clickcredit.operators import sequences
+from clickcredit.session import new_run_dir
 
 USER = "user_pseudo_id"
 HORIZON_DAYS = 30
@@ -104,9 +105,14 @@ def _in_training(user: str) -> F.Column:
 
 
 def fit_and_score(labelled: DataFrame, max_iter: int = 50) -> tuple[DataFrame, float]:
-    """Fit on the training users, score every session; return (scores, holdout AUC)."""
+    """Fit on the training users, score every session; return (scores, holdout AUC).
+
+    Fitting, measuring and scoring read the sessions several times, so these are stored first.
+    """
     split = F.when(F.col("converted").isNull(), "unlabelled").when(_in_training(USER), "train").otherwise("holdout")
-    data = labelled.withColumn("split", split)
+    path = f"{new_run_dir(labelled.sparkSession, 'propensity')}/sessions"
+    labelled.withColumn("split", split).write.parquet(path)
+    data = labelled.sparkSession.read.parquet(path)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="first_channel", outputCol="_channel_idx", handleInvalid="keep"),

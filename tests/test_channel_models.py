@@ -189,6 +189,24 @@ def test_propensity_learns_a_planted_signal(spark):
     assert scores.count() == 400
 
 
+def test_propensity_works_out_the_sessions_once(spark):
+    # Made-up sessions, counted whenever they are worked out.
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    users = spark.range(200).select(
+        F.concat(F.lit("user"), "id").alias("user_pseudo_id"), F.lit(1).cast("long").alias("session_number"),
+        F.lit(BASE).alias("session_start"), *[(F.col("id") % 7).cast("double").alias(c) for c in P.NUMERIC],
+        F.lit("(no touch)").alias("first_channel"), (F.col("id") % 2).cast("double").alias("converted"),
+    )
+    scores, _ = P.fit_and_score(users.mapInArrow(count, users.schema))
+    assert scores.count() == 200 and seen.value == 200
+
+
 def test_propensity_scores_sessions_without_user_or_time(spark):
     rows = [(f"user{u}", 1, BASE + u * HOUR, name, "web", "cpc") for u in range(40) for name in ("page_view", "scroll")]
     rows += [(None, 1, BASE, "page_view", None, None), (None, 7, BASE + 9 * HOUR, "scroll", "web", None)]
