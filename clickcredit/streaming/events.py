@@ -2,7 +2,9 @@
 
 Each micro-batch of raw event rows is appended to an event log partitioned
 by UTC event day and batch id (a replay overwrites its own partitions, so a
-batch is never appended twice). Then only what the batch can change is
+batch is never appended twice). The log has the five promoted parameters of
+each row in place of its whole list, which is several times as large and would
+be shuffled with every recount. Then only what the batch can change is
 recomputed, reading only the log days it can depend on:
 
 * Attribution. A row at time ``t`` can change conversions of its user from
@@ -43,8 +45,20 @@ from clickcredit.streaming.live import RETRY_DEADLINE_S, retrying, stream_source
 USER = "user_pseudo_id"
 BATCH = "batch_id"
 DAY = "event_day"
+SLOTS = staging.EVENT_KEY + staging.PROMOTED
 LOG = T.StructType(
-    list(schemas.RAW_EVENTS.fields) + [T.StructField(DAY, T.DateType()), T.StructField(BATCH, T.LongType())]
+    [
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("event_timestamp", T.LongType()),
+        T.StructField("event_name", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("medium", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+        T.StructField("purchase_value", T.DoubleType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField(DAY, T.DateType()),
+        T.StructField(BATCH, T.LongType()),
+    ]
 )
 SESSION_COLUMNS = ["user_pseudo_id", "event_at", "event_name", "event_id", "session_number"]
 SESSIONS = T.StructType(
@@ -91,12 +105,11 @@ def _update_attribution(spark, log: DataFrame, ranges: DataFrame, paths, batch_i
         & (log["event_timestamp"] > timed["_min_ts"] - F.lit(width))
         & (log["event_timestamp"] < timed["_max_ts"] + F.lit(width)),
         "inner",
-    ).select(*schemas.RAW_EVENTS.fieldNames())
-    staged = staging.stage_events(window).join(
-        timed.select("_r_user", "_min_ts", "_max_ts"), F.col(USER) == F.col("_r_user"), "inner"
     )
-    in_range = (C.micros("event_at") >= F.col("_min_ts")) & (C.micros("event_at") < F.col("_max_ts") + F.lit(width))
-    changed = A.attribute(staged, lookback_days, convert=in_range)
+    # Rows of one event share its user and time, and so whether it is in range.
+    in_range = (F.col("event_timestamp") >= F.col("_min_ts")) & (F.col("event_timestamp") < F.col("_max_ts") + F.lit(width))
+    staged = staging.stage_slots(window.select(*SLOTS, in_range.alias("_in_range")), "_in_range")
+    changed = A.attribute(staged, lookback_days, convert=F.col("_in_range"))
     batch_path = f"{paths['work']}/attributed/{BATCH}={batch_id}"
     changed.write.mode("overwrite").parquet(batch_path)
     rows = tables.read_attributed(spark, batch_path)
@@ -111,8 +124,8 @@ def _update_sessions(spark, log: DataFrame, ranges: DataFrame, paths, batch_id:
     )
     user_match = F.col(USER).eqNullSafe(F.col("_r_user"))
     from_here = F.col("_from").isNull() | (F.col("event_timestamp") >= F.col("_from"))
-    recount_raw = log.join(starts, user_match, "inner").where(from_here).select(*schemas.RAW_EVENTS.fieldNames())
-    staged = staging.stage_events(recount_raw).withColumn("_anchor", F.lit(False))
+    recount = log.join(starts, user_match, "inner").where(from_here).select(*SLOTS)
+    staged = staging.stage_slots(recount).withColumn("_anchor", F.lit(False))
 
     if tables.table_exists(spark, paths["sessions"]):
         anchors = _anchors(spark, starts, paths)
@@ -254,7 +267,7 @@ def update_models(
         # overwrites only its own partitions, and the recounts below read only
         # the days they can need.
         (
-            batch.select(*schemas.RAW_EVENTS.fieldNames())
+            staging.param_slot_values(batch)
             .withColumn(DAY, C.utc_date_of_micros("event_timestamp"))
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
             .repartition(DAY)
