@@ -107,3 +107,10 @@ def test_stream_with_late_and_untimed_rows_equals_batch(spark, work_dir):
     staged = staging.stage_events(raw)
     assert compare.spark_rows(stream.current_sessions(spark, work_dir)) == compare.spark_rows(S.sessionize(staged))
     assert compare.spark_rows(stream.current_attributed(spark, work_dir)) == compare.spark_rows(A.attribute(staged))
+
+
+def test_stream_keeps_no_parameter_lists(spark, work_dir):
+    source = table_path(compare.data_dir("odd"), "web_events")
+    stream.stream_models(spark, source, work_dir, f"{work_dir}/_ckpt").awaitTermination()
+    kept = spark.read.parquet(f"{work_dir}/event_log")
+    assert "event_params" not in kept.columns and kept.where("source is not null").count() > 0
