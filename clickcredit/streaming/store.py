@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickcredit import schemas
 from clickcredit.functions import columns as C
+from clickcredit.operators import staging
 from clickcredit.streaming.live import make_folder, retrying, stream_source
 
 DAY = "event_day"
@@ -38,35 +39,39 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(path).select(DAY, SHARD, *EVENT)
 
 
-def new_events(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def new_events(delivered: DataFrame, stored: DataFrame, rows: int) -> DataFrame:
     """The distinct events of ``delivered`` that ``stored`` lacks, with the first export that has them.
 
-    Events are equal if all four columns are, NULL with NULL. Repeats are merged before the shuffle.
+    Events are equal if all four columns are, NULL with NULL. Both have about so many ``rows``: they are
+    dealt over enough tasks first, since merging sorts all that a task has, with its parameter lists.
     """
     both = delivered.select(*EVENT, F.col("event_date").alias(SHARD), F.lit(False).alias("_stored")).unionByName(
         stored.select(*EVENT, SHARD, F.lit(True).alias("_stored"))
     )
-    return both.groupBy(*EVENT).agg(F.min(SHARD).alias(SHARD), F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+    return staging.deal(both, rows, *staging.EVENT_KEY).groupBy(*EVENT).agg(F.min(SHARD).alias(SHARD), F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
 
 def store_delivery(spark: SparkSession, store_path: str):
     """The body of one delivery. Repeated under the same number, it replaces what it wrote before."""
 
-    def add(rows: DataFrame, path: str, number: int, days: list | None) -> None:
+    def add(rows: DataFrame, path: str, number: int, days: list | None, delivered: int) -> None:
         earlier = spark.read.schema(STORED).parquet(path).where(F.col(DELIVERY) != number)
         if days is not None:
             earlier = earlier.where(F.col(DAY).isin(days))
-        new = new_events(rows, earlier).withColumn(DAY, C.utc_date_of_micros("event_timestamp")).withColumn(DELIVERY, F.lit(number).cast("long"))
-        ordered = new.repartitionByRange(DAY, "user_pseudo_id", "event_timestamp").sortWithinPartitions(DAY, "user_pseudo_id", "event_timestamp")
+        amount = delivered + earlier.count()
+        new = new_events(rows, earlier, amount).withColumn(DAY, C.utc_date_of_micros("event_timestamp")).withColumn(DELIVERY, F.lit(number).cast("long"))
+        usual, tasks = staging.count_tasks(spark, 0), staging.count_tasks(spark, amount)
+        ordered = new.repartitionByRange(*[tasks] * (tasks > usual), DAY, "user_pseudo_id", "event_timestamp").sortWithinPartitions(DAY, "user_pseudo_id", "event_timestamp")
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(DAY, DELIVERY).parquet(path)
 
     def write(batch: DataFrame, number: int) -> None:
         timed = batch.where(F.col("event_timestamp").isNotNull())
         # A delivery covers few days; only what is stored of these is read.
-        days = [row[0] for row in timed.select(C.utc_date_of_micros("event_timestamp")).distinct().collect()]
-        add(timed, store_path, number, days)
-        add(batch.where(F.col("event_timestamp").isNull()), untimed_path(store_path), number, None)
+        counts = dict(batch.groupBy(C.utc_date_of_micros("event_timestamp")).count().collect())
+        untimed = counts.pop(None, 0)
+        add(timed, store_path, number, list(counts), sum(counts.values()))
+        add(batch.where(F.col("event_timestamp").isNull()), untimed_path(store_path), number, None, untimed)
 
     return write
 
