@@ -20,6 +20,7 @@ from clickcredit.operators import sessions as S
 from clickcredit.operators import staging
 from clickcredit.operators.quality import QualityCheckFailed
 from clickcredit.sources import tables
+from clickcredit.streaming import store
 from rows import DAY, HOUR, event, purchase_params, raw_frame, traffic, us
 
 T = us(dt.datetime(2020, 12, 1, 10))
@@ -70,6 +71,19 @@ def test_pairs_of_a_user_stay_apart_when_small_partitions_are_merged(spark, pair
     assert max(tasks.values()) < sum(tasks.values()) / 2
 
 
+def test_tasks_of_pairs_grow_with_a_users_conversions(spark):
+    # Made-up rows of one user: eight times the conversions must not give the largest task eight times the pairs.
+    largest = []
+    for many in (160, 1280):
+        at = F.timestamp_micros(F.lit(T) + F.col("id"))
+        touches = spark.range(400).select(F.lit("hot").alias("user_pseudo_id"), F.col("id").alias("session_id"), F.concat(F.lit("a / "), "id").alias("channel"), at.alias("touchpoint_at"))
+        conversions = spark.range(many).select(F.col("id").cast("string").alias("conversion_id"), F.lit("hot").alias("user_pseudo_id"), F.timestamp_micros(F.lit(T + DAY) + F.col("id")).alias("conversion_at"), F.lit(1.0).alias("purchase_value"))
+        tasks = Counter(row[0] for row in A.pair_touchpoints(touches, conversions).select(F.spark_partition_id()).collect())
+        assert sum(tasks.values()) == 400 * many
+        largest.append(max(tasks.values()))
+    assert largest[1] < 3 * largest[0]
+
+
 @pytest.mark.parametrize("size", [7, 256])
 def test_paths_and_credit_equal_those_of_pairs_without_making_any(spark, pair_inputs, monkeypatch, size):
     monkeypatch.setattr(A, "PATHS_PER_PART", size)
@@ -148,3 +162,16 @@ def test_a_failed_check_ends_the_run_after_its_report_is_stored(spark, work_dir)
         main(["run", "quality_checks_run", work_dir, "--enforce-checks", "--output", f"{work_dir}/report"])
     report = spark.read.parquet(f"{work_dir}/report")
     assert report.count() == 16 and report.where("NOT passed").count() == 3
+
+
+def test_a_large_log_is_dealt_over_more_tasks(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 10)
+    raw = raw_frame(spark, [event(f"u{n}", T + n * HOUR, "page_view", traffic("a")) for n in range(400)])
+    sessions = S.sessionize(staging.stage_events_by_bucket(raw, HOUR))
+    tasks = Counter(row[0] for row in sessions.select(F.spark_partition_id()).collect())
+    assert sum(tasks.values()) == 400 and max(tasks.values()) < 40
+    store.make_folder(spark, f"{work_dir}/events")
+    store.make_folder(spark, f"{work_dir}/events_untimed")
+    store.store_delivery(spark, f"{work_dir}/events")(raw, 0)
+    files = glob.glob(f"{work_dir}/events/*/*/*.parquet")
+    assert store.read_store(spark, f"{work_dir}/events").count() == 400 and len(files) > 30
