@@ -26,9 +26,11 @@ OVERLAP = 16
 #: Bytes of common words in both dictionaries; the words of toxic text come on top, all of them.
 COMMON_BYTES = 4096
 #: A toxic word follows so many different words in toxic text, and is so many times as frequent
-#: there. Counting pairs of words keeps copies of one passage from adding up. Cross-validation on
-#: documents that aren't held out chose both numbers.
+#: there. Counting pairs of words keeps copies of one passage from adding up. The more toxic texts
+#: there are, the more words reach a fixed number by chance, so it grows with them: contexts for each
+#: text. Cross-validation on documents that aren't held out chose all three numbers.
 LEAST_CONTEXTS = 8
+CONTEXTS_PER_TEXT = 0.03
 LEAST_RATIO = 5
 ROWS_PER_CLASS = 1500
 
@@ -105,7 +107,8 @@ def beginnings(texts: list[bytes], known: set[bytes] | None = None) -> Counter:
 
 def mark_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     """Beginnings of words and whole words that set toxic texts apart, the clearest first."""
-    there = {part: count for part, count in beginnings(toxic).items() if count >= LEAST_CONTEXTS}
+    least = max(LEAST_CONTEXTS, CONTEXTS_PER_TEXT * len(toxic))
+    there = {part: count for part, count in beginnings(toxic).items() if count >= least}
     elsewhere = beginnings(ordinary, set(there))
     ratio = sum(map(len, ordinary)) / max(1, sum(map(len, toxic)))
     gains = {part: count * np.log(count * ratio / (elsewhere[part] + 1)) for part, count in there.items() if count * ratio >= LEAST_RATIO * (elsewhere[part] + 1)}

@@ -24,5 +24,13 @@ def test_unseen_texts_and_odd_ones(clashing):
     assert scores[200] == scores[201] < 0.5 and scores[202] < 0.5
 
 
+def test_words_that_are_rare_in_many_toxic_texts_are_no_marks():
+    # Made-up texts: each toxic one has an insult, and a few share a word by chance.
+    toxic = [f" so{key} {INSULTS[key % 3]} to{key} {'chance' if key < 12 else 'other'} ".encode() for key in range(900)]
+    ordinary = [f" so{key} to{key} other ".encode() for key in range(900)]
+    marks = b"".join(toxicity.mark_words(toxic, ordinary)).decode()
+    assert all(insult[:4] in marks for insult in INSULTS) and "chan" not in marks
+
+
 def test_no_rows(documents):
     assert toxicity.score_toxicity(documents({}), toxicity.fit([])).count() == 0
