@@ -84,6 +84,21 @@ def test_tasks_of_pairs_grow_with_a_users_conversions(spark):
     assert largest[1] < 3 * largest[0]
 
 
+def test_tasks_of_pairs_grow_with_a_users_touches(spark, monkeypatch):
+    # Made-up rows of one user again, with 16 times the touches, and few pairs to a part.
+    monkeypatch.setattr(A, "PAIRS_PER_PART", 1 << 12)
+    monkeypatch.setattr(A, "CONVERSIONS_PER_GROUP", 15)
+    largest = []
+    for many in (500, 8000):
+        at = F.timestamp_micros(F.lit(T) + F.col("id"))
+        touches = spark.range(many).select(F.lit("hot").alias("user_pseudo_id"), F.col("id").alias("session_id"), F.lit("a / b").alias("channel"), at.alias("touchpoint_at"))
+        conversions = spark.range(40).select(F.col("id").cast("string").alias("conversion_id"), F.lit("hot").alias("user_pseudo_id"), F.timestamp_micros(F.lit(T + DAY) + F.col("id")).alias("conversion_at"), F.lit(1.0).alias("purchase_value"))
+        rows = A.pair_touchpoints(touches, conversions).select(F.spark_partition_id(), "session_id", "conversion_id").collect()
+        assert len(rows) == len({row[1:] for row in rows}) == 40 * many
+        largest.append(max(Counter(row[0] for row in rows).values()))
+    assert largest[1] < 6 * largest[0]
+
+
 @pytest.mark.parametrize("size", [7, 256])
 def test_paths_and_credit_equal_those_of_pairs_without_making_any(spark, pair_inputs, monkeypatch, size):
     monkeypatch.setattr(A, "PATHS_PER_PART", size)
